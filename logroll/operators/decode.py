@@ -19,9 +19,8 @@ Every other record is rejected with a reason and its raw text.
 
 Redelivered copies share (kafka_partition, kafka_offset) and count once.  The
 dedupe is an aggregation on that key placed *after* classification: the parse
-runs once per row on the map side, only narrow decoded rows cross the shuffle,
-and the accept/reject filters cannot be pushed below it (which would parse
-every value twice).
+runs once per row on the map side and only narrow decoded rows cross the
+shuffle; partial aggregation collapses copies before it.
 """
 
 from __future__ import annotations
@@ -88,10 +87,11 @@ def classify_log_records(raw: DataFrame, value_col: str = "value") -> DataFrame:
     so callers can route rejects with their original text.
     """
     value = F.col(value_col)
-    parsed = raw.withColumn(
-        _PARSED,
-        F.from_json(value, _READ_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}),
-    )
+    # The parse is produced by a one-element ``explode`` (a Generate node), not a
+    # projection: Catalyst cannot push a filter on the verdict below it, so each
+    # value is parsed exactly once even when callers filter right away.
+    parsed_value = F.from_json(value, _READ_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = raw.select("*", F.explode(F.array(parsed_value)).alias(_PARSED))
     ts_kind = _json_type(EVENT_TIME_KEY)
     ts_text = F.try_variant_get(_field(EVENT_TIME_KEY), "$", "string")
     rowtime = F.when(ts_text.rlike(EVENT_TIME_PATTERN), ts_text.try_cast("timestamp"))
@@ -145,13 +145,17 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 
 def decode_logs(raw: DataFrame) -> DataFrame:
-    """Valid log messages, one per record, as decoded wire rows (plus arrival time)."""
-    return accepted(classified_records(raw))
+    """Valid log messages, one per record, as decoded wire rows (plus arrival time).
+
+    Rejects and the raw text are dropped before the dedupe shuffle, so only
+    narrow decoded rows move between tasks.
+    """
+    return distinct_records(accepted(classify_log_records(raw)))
 
 
 def log_rejects(raw: DataFrame) -> DataFrame:
     """The records that cannot be decoded, one per record key, with a reason."""
-    return rejected(classified_records(raw))
+    return distinct_records(rejected(classify_log_records(raw)))
 
 
 def decode_strict(raw: DataFrame) -> DataFrame:

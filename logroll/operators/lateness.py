@@ -45,8 +45,7 @@ def running_max_before(
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n, *order).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,16 +23,23 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, landed tables and lineage cuts live below it, so they
-    survive the loss of any executor.  The setting is required: a job never
-    falls back to a machine-local folder.
+    Streaming checkpoints, written tables and lineage cuts live below it, so they
+    survive the loss of any executor.  On a cluster the setting is required.  A
+    local-mode session (one machine, no executors to lose) that has none gets a
+    fresh folder of its own, set on the session so later jobs share it.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running this job"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(an HDFS or object-store path) before running this job"
+            )
+        root = tempfile.mkdtemp(prefix="logroll-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
