@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logroll.operators import jsoncols
+from logroll.operators.upsert import read_merged, upsert_in_batches
 from logroll.operators.rollup import hourly_rollup as hourly_rollup_of
 from logroll.operators.rollup import merge_metrics
 from logroll.plans.logs import rollup_backfill_frame
 from logroll.schemas import JSON_DATE_PATTERN, METRIC_SCHEMA
-from logroll.session import use_utc
+from logroll.session import fresh_dir, use_utc
 from logroll.sources.tables import read_table
 
 
@@ -34,6 +35,17 @@ def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
     return hourly_rollup_of(rollup_merge(spark, base))
 
 
+def metric_upsert(spark: SparkSession, base: str, batch_hours: int = 1) -> DataFrame:
+    """Apply the collector rows hour by hour (of emit time) to a fresh merged table.
+
+    Each batch updates the table in place by group key; re-applying a batch
+    changes nothing, so the final table equals ``rollup_merge`` for any batch size.
+    """
+    target = fresh_dir(spark, "metric_upsert")
+    upsert_in_batches(collector_rows(spark, base), target, batch_hours)
+    return read_merged(spark, target)
+
+
 def collector_emit_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per collector: rows emitted, distinct rows, redeliveries, worst and late emit lag.
 
