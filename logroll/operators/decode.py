@@ -39,8 +39,6 @@ _CORRUPT = "_corrupt_record"
 # ISO-8601 event time with a zone: the only accepted form of "@timestamp".
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
-_INT32 = (-(2**31), 2**31 - 1)
-
 # Read schema: the declared keys only, each as VARIANT, plus the corrupt-record text.
 _READ_SCHEMA = T.StructType(
     [T.StructField(EVENT_TIME_KEY, T.VariantType())]
@@ -61,19 +59,18 @@ def _json_type(name: str) -> Column:
 
 
 def _type_error(name: str, dtype: T.DataType) -> Column:
-    """Reason text when a present, non-null value has the wrong JSON type or range."""
-    kind = _json_type(name)
-    absent_or_null = kind.isNull() | (kind == "VOID")
+    """Reason text when a present, non-null value has the wrong JSON type or range.
+
+    One type lookup per key keeps the generated code of the whole check small.
+    """
+    kind = F.coalesce(_json_type(name), F.lit("VOID"))
     if isinstance(dtype, T.StringType):
-        bad = ~absent_or_null & (kind != "STRING")
-        return F.when(bad, F.lit(f"{name} is not a JSON string"))
-    bad_type = ~absent_or_null & (kind != "BIGINT")
-    reason = F.when(bad_type, F.lit(f"{name} is not a JSON integer within 64 bits"))
+        return F.when(~kind.isin("VOID", "STRING"), F.lit(f"{name} is not a JSON string"))
     if isinstance(dtype, T.IntegerType):
-        wide = F.variant_get(_field(name), "$", "bigint")
-        out_of_range = ~absent_or_null & (kind == "BIGINT") & ~wide.between(*_INT32)
-        reason = reason.when(out_of_range, F.lit(f"{name} is not an integer within 32 bits"))
-    return reason
+        fits = F.try_variant_get(_field(name), "$", "int").isNotNull()
+        ok = (kind == "VOID") | ((kind == "BIGINT") & fits)
+        return F.when(~ok, F.lit(f"{name} is not a JSON integer within 32 bits"))
+    return F.when(~kind.isin("VOID", "BIGINT"), F.lit(f"{name} is not a JSON integer within 64 bits"))
 
 
 def _value(name: str, dtype: T.DataType) -> Column:

@@ -54,20 +54,22 @@ def catalog_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return row_counts(spark, base, LOG_TABLES)
 
 
+# A requested name: an ASCII identifier, optionally in one pair of backquotes,
+# with leading and trailing spaces and tabs allowed around it.
+REQUESTED_NAME = r"^[ \t]*(?:`([A-Za-z_][A-Za-z0-9_]*)`|([A-Za-z_][A-Za-z0-9_]*))[ \t]*$"
+
+
 def classify_requests(requests: DataFrame, available: tuple[str, ...] = AVAILABLE_TABLES) -> DataFrame:
     """Add ``resolved`` (lower-case table name) or ``reason`` ('invalid' / 'unknown') per request."""
-    trimmed = F.regexp_replace(F.col("table_name"), r"^[ \t]+|[ \t]+$", "")
-    unquoted = F.when(trimmed.rlike(r"^`[^`]*`$"), F.expr("substring(_t, 2, length(_t) - 2)")).otherwise(trimmed)
-    staged = requests.withColumn("_t", trimmed).withColumn("_name", unquoted)
-    valid = F.col("_name").rlike(IDENTIFIER)
-    lowered = F.lower(F.col("_name"))
-    known = lowered.isin(*available)
+    quoted = F.regexp_extract("table_name", REQUESTED_NAME, 1)
+    bare = F.regexp_extract("table_name", REQUESTED_NAME, 2)
+    name = F.lower(F.coalesce(F.nullif(quoted, F.lit("")), F.nullif(bare, F.lit(""))))
+    staged = requests.withColumn("_name", name)
+    known = F.col("_name").isin(*available)
     return staged.select(
         *requests.columns,
-        F.when(valid & known, lowered).alias("resolved"),
-        F.when(F.col("table_name").isNull() | ~valid, F.lit("invalid"))
-        .when(~known, F.lit("unknown"))
-        .alias("reason"),
+        F.when(known, F.col("_name")).alias("resolved"),
+        F.when(F.col("_name").isNull(), F.lit("invalid")).when(~known, F.lit("unknown")).alias("reason"),
     )
 
 

@@ -19,15 +19,16 @@ from logroll.operators import decode, lateness
 from logroll.operators.rollup import service_rollup
 from logroll.schemas import METRIC_SCHEMA, conform
 from logroll.session import use_utc
-from logroll.sources.tables import read_table
+from logroll.sources.tables import read_table, spread
 
 ENDPOINT = ("serverAppId", "serverInterface", "serverMethod")
 LOG_DECODE_COLUMNS = ("kafka_partition", "kafka_offset") + decode.LOG_COLUMNS
 
 
 def raw_logs(spark: SparkSession, base: str) -> DataFrame:
+    """The raw topic records, spread over all cores for the JSON parse."""
     use_utc(spark)
-    return read_table(spark, base, "log_messages")
+    return spread(read_table(spark, base, "log_messages"))
 
 
 def valid_messages(spark: SparkSession, base: str) -> DataFrame:

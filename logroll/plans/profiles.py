@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from logroll.schemas import JSON_DATE_PATTERN, PROFILE_SCHEMA
 from logroll.session import use_utc
-from logroll.sources.tables import read_table
+from logroll.sources.tables import read_table, spread
 
 _CORRUPT = "_corrupt_record"
 _P = "_profile"
@@ -91,8 +91,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
+    """The fetched responses, spread over all cores for the JSON parse."""
     use_utc(spark)
-    return read_table(spark, base, "api_responses")
+    return spread(read_table(spark, base, "api_responses"))
 
 
 def api_decode(spark: SparkSession, base: str) -> DataFrame:

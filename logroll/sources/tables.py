@@ -45,3 +45,17 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split input over all cores before CPU-heavy per-row work.
+
+    A large input already arrives in many more splits than there are cores and
+    is returned unchanged (no shuffle).  Only an input with fewer splits than the
+    session's parallelism (a few large files, each one row group) is dealt out
+    round-robin, which costs a shuffle of that small input.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
