@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logroll.operators import forecast as forecasting
 from logroll.operators import jsoncols
 from logroll.operators.upsert import read_merged, upsert_in_batches
 from logroll.operators.rollup import hourly_rollup as hourly_rollup_of
@@ -46,6 +47,16 @@ def metric_upsert(spark: SparkSession, base: str, batch_hours: int = 1) -> DataF
     return read_merged(spark, target)
 
 
+def traffic_forecast(spark: SparkSession, base: str, horizon: int = 60, history: int = 240) -> DataFrame:
+    """Per application, forecast requests per minute for the next ``horizon`` minutes.
+
+    Built on the merged per-minute metrics (collector copies once); see
+    ``operators.forecast`` for the model.
+    """
+    volume = forecasting.per_minute_volume(rollup_merge(spark, base))
+    return forecasting.forecast(forecasting.fit(volume, history), horizon)
+
+
 def collector_emit_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per collector: rows emitted, distinct rows, redeliveries, worst and late emit lag.
 
