@@ -20,7 +20,7 @@ IDENTIFIER = r"^[A-Za-z_][A-Za-z0-9_]*$"
 AVAILABLE_TABLES = LOG_TABLES + SHARED_TABLES
 
 
-def _check_identifier(name: str) -> str:
+def check_identifier(name: str) -> str:
     import re
 
     if name is None or not re.match(IDENTIFIER, name):
@@ -30,7 +30,7 @@ def _check_identifier(name: str) -> str:
 
 def count_rows(spark: SparkSession, base: str, name: str, available: tuple[str, ...] = AVAILABLE_TABLES) -> DataFrame:
     """One row: ``name`` and the number of rows of that table (every row, NULLs and repeats included)."""
-    _check_identifier(name)
+    check_identifier(name)
     if name not in available:
         raise ValueError(f"no table named {name!r}")
     return read_table(spark, base, name).agg(F.count(F.lit(1)).alias("row_count")).select(
