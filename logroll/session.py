@@ -26,10 +26,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, written tables and lineage cuts live below it, so they
     survive the loss of any executor.  On a cluster the setting is required.  A
     local-mode session (one machine, no executors to lose) that has none gets a
-    fresh folder of its own, set on the session so later jobs share it.
+    fresh folder of its own, used as the context's checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(an HDFS or object-store path) before running this job"
             )
         root = tempfile.mkdtemp(prefix="logroll-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -334,3 +334,14 @@ def test_profile_merge_keeps_latest(spark):
     names = {r.id: r.userName for r in twice.collect()}
     assert names == {1: "tie", 2: "b"}
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_replayed_batch_lands_nothing_twice(spark, sf0001):
+    from logroll.streaming.sinks import append_new_rows
+
+    raw = spark.read.parquet(os.path.join(sf0001, "log_messages.parquet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="land-"), "t")
+    append_new_rows(raw, target)
+    append_new_rows(raw, target)
+    landed = spark.read.parquet(target)
+    assert landed.count() == raw.dropDuplicates(["kafka_partition", "kafka_offset"]).count()
