@@ -1,10 +1,13 @@
 """Strict decoding of JSON log records into the declared wire schema.
 
-Each record's ``value`` is read with ``from_json`` against the declared keys
-only, every key typed as VARIANT so that the JSON type of each value is known
-exactly: a quoted number, a fraction or a too-large integer is a wrong type,
-not something to coerce.  Unknown keys (including the correctly spelled
-``requestLength`` and multi-kilobyte ``stack`` texts) are never materialised.
+Each record's ``value`` is read once with ``from_json`` against the declared
+keys only.  Integer keys are read as BIGINT or INT: Spark's JSON reader marks
+a record corrupt when such a key holds a quoted number, a fraction, an exponent
+or a value out of range, which is exactly the strict rule.  Text keys and
+``@timestamp`` are read as VARIANT, so their JSON type is known and a number
+in a text key is rejected rather than turned into text.  Unknown keys
+(including the correctly spelled ``requestLength`` and multi-kilobyte
+``stack`` texts) are never materialised.
 
 A record is accepted when its value is one JSON object whose
 
@@ -39,12 +42,17 @@ _CORRUPT = "_corrupt_record"
 # ISO-8601 event time with a zone: the only accepted form of "@timestamp".
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 
-# Read schema: the declared keys only, each as VARIANT, plus the corrupt-record text.
+# Read schema: the declared keys only; integers typed, text keys and the event
+# time as VARIANT; plus the corrupt-record text.
 _READ_SCHEMA = T.StructType(
     [T.StructField(EVENT_TIME_KEY, T.VariantType())]
-    + [T.StructField(name, T.VariantType()) for name, _ in LOG_FIELDS]
+    + [
+        T.StructField(name, T.VariantType() if isinstance(dtype, T.StringType) else dtype)
+        for name, dtype in LOG_FIELDS
+    ]
     + [T.StructField(_CORRUPT, T.StringType())]
 )
+_TEXT_FIELDS = tuple(name for name, dtype in LOG_FIELDS if isinstance(dtype, T.StringType))
 
 LOG_COLUMNS = ("rowtime",) + tuple(name for name, _ in LOG_FIELDS)
 
@@ -58,23 +66,16 @@ def _json_type(name: str) -> Column:
     return F.schema_of_variant(_field(name))
 
 
-def _type_error(name: str, dtype: T.DataType) -> Column:
-    """Reason text when a present, non-null value has the wrong JSON type or range.
-
-    One type lookup per key keeps the generated code of the whole check small.
-    """
+def _text_type_error(name: str) -> Column:
+    """Reason text when a text key holds a JSON value other than a string or null."""
     kind = F.coalesce(_json_type(name), F.lit("VOID"))
-    if isinstance(dtype, T.StringType):
-        return F.when(~kind.isin("VOID", "STRING"), F.lit(f"{name} is not a JSON string"))
-    if isinstance(dtype, T.IntegerType):
-        fits = F.try_variant_get(_field(name), "$", "int").isNotNull()
-        ok = (kind == "VOID") | ((kind == "BIGINT") & fits)
-        return F.when(~ok, F.lit(f"{name} is not a JSON integer within 32 bits"))
-    return F.when(~kind.isin("VOID", "BIGINT"), F.lit(f"{name} is not a JSON integer within 64 bits"))
+    return F.when(~kind.isin("VOID", "STRING"), F.lit(f"{name} is not a JSON string"))
 
 
 def _value(name: str, dtype: T.DataType) -> Column:
-    return F.try_variant_get(_field(name), "$", dtype.simpleString()).alias(name)
+    if isinstance(dtype, T.StringType):
+        return F.try_variant_get(_field(name), "$", "string").alias(name)
+    return _field(name).alias(name)
 
 
 def classify_log_records(raw: DataFrame, value_col: str = "value") -> DataFrame:
@@ -98,16 +99,17 @@ def classify_log_records(raw: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.trim(value) == "", F.lit("value is empty"))
         .when(
             F.col(_PARSED).isNull() | _field(_CORRUPT).isNotNull(),
-            F.when(value.rlike(r"^\s*\{"), F.lit("malformed or cut-short JSON object")).otherwise(
-                F.lit("not a JSON object")
-            ),
+            F.when(
+                value.rlike(r"^\s*\{"),
+                F.lit("malformed or cut-short JSON, or an integer key with a non-integer value"),
+            ).otherwise(F.lit("not a JSON object")),
         )
         .when(ts_kind.isNull(), F.lit("@timestamp is missing"))
         .when(ts_kind == "VOID", F.lit("@timestamp is null"))
         .when(ts_kind != "STRING", F.lit("@timestamp is not a string"))
         .when(rowtime.isNull(), F.lit("@timestamp is not an ISO-8601 date-time with zone"))
     )
-    field_errors = [_type_error(name, dtype) for name, dtype in LOG_FIELDS]
+    field_errors = [_text_type_error(name) for name in _TEXT_FIELDS]
     reason = F.coalesce(reason, *field_errors)
 
     return parsed.select(

@@ -20,13 +20,25 @@ from logroll.sources.metric_table import read_metrics, write_metrics
 
 
 def backfill(spark: SparkSession, base: str, metrics_path: str, quarantine_path: str) -> None:
-    """Decode the topic once, quarantine rejects and write the metric table by day."""
-    classified = decode.classified_records(raw_logs(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Decode the topic once, quarantine rejects and write the metric table by day.
+
+    The classified records are kept (memory, spilling to disk) in narrow form:
+    the raw text survives only on rejected rows, so the two outputs share one
+    parse and the dedupe shuffles no raw values of valid records.
+    """
+    classified = decode.classify_log_records(raw_logs(spark, base))
+    narrow = classified.select(
+        *decode.RECORD_KEY,
+        "broker_ts",
+        *decode.LOG_COLUMNS,
+        decode.REASON,
+        F.when(F.col(decode.REASON).isNotNull(), F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        decode.rejected(classified).write.mode("overwrite").parquet(quarantine_path)
-        write_metrics(service_rollup(decode.accepted(classified)), metrics_path)
+        decode.distinct_records(decode.rejected(narrow)).write.mode("overwrite").parquet(quarantine_path)
+        write_metrics(service_rollup(decode.distinct_records(decode.accepted(narrow))), metrics_path)
     finally:
-        classified.unpersist()
+        narrow.unpersist()
 
 
 def rollup_backfill(spark: SparkSession, base: str) -> DataFrame:

@@ -161,7 +161,7 @@ def test_decode_accepts_and_rejects(spark):
     assert set(rejected) == {off for off, _, good in cases if not good}
     assert accepted[0].requestLegnth is None and accepted[0].serverAppId == "a"
     assert accepted[1].rowtime == accepted[0].rowtime
-    assert "status" in rejected[2] and "@timestamp" in rejected[7]
+    assert "integer" in rejected[2] and "@timestamp" in rejected[7] and "serverAppId" in rejected[6]
     with pytest.raises(PySparkException):
         decode.decode_strict(raw).collect()
 
