@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from logroll.operators.rollup import merge_aggregates
 from logroll.schemas import MERGED_METRIC_SCHEMA, METRIC_KEYS
+from logroll.session import checkpoint_root
+from logroll.sources.tables import read_parquet_if_exists
 
 HOUR = "window_hour"
 COLLECTOR_SET = "collector_set"
@@ -31,15 +33,6 @@ def _hour(col: str = "date"):
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(col)), "yyyyMMddHH")
 
 
-def _read_if_exists(spark, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()):
     cols = list(METRIC_KEYS) + list(extra)
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -48,13 +41,14 @@ def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()):
 def apply_metric_batch(batch: DataFrame, target: str) -> None:
     """Merge the collector rows of ``batch`` into the table at ``target``."""
     spark = batch.sparkSession
+    checkpoint_root(spark)
     rows = batch.dropDuplicates(["collector", *METRIC_KEYS]).withColumn(HOUR, _hour())
     hours = [r[0] for r in rows.select(HOUR).distinct().collect()]
     if not hours:
         return
     fresh = rows.select(*METRIC_KEYS, HOUR, *[c for c in MERGED_METRIC_SCHEMA.names if c not in METRIC_KEYS and c != "collectors"],
                         F.array("collector").alias(COLLECTOR_SET))
-    current = _read_if_exists(spark, target)
+    current = read_parquet_if_exists(spark, target)
     if current is not None:
         current = current.filter(F.col(HOUR).isin(hours)).select(*fresh.columns)
         present = current.select(*METRIC_KEYS, F.explode(COLLECTOR_SET).alias("collector"))

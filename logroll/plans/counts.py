@@ -9,6 +9,7 @@ Parquet metadata and row-group scans without decoding values.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,7 @@ AVAILABLE_TABLES = LOG_TABLES + SHARED_TABLES
 
 
 def check_identifier(name: str) -> str:
-    import re
-
+    """Return ``name`` if it is a plain ASCII identifier, else raise."""
     if name is None or not re.match(IDENTIFIER, name):
         raise ValueError(f"table name {name!r} is not a plain identifier")
     return name

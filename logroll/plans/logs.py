@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logroll.functions.status import StatusClass, count_status, register_sql_functions, status_is
+from logroll.functions.status import StatusClass, count_status, register_sql_functions
 from logroll.functions.timekeys import day_key, epoch_bucket, minute_start, window_end, window_start
 from logroll.operators import decode, lateness
 from logroll.operators.rollup import service_rollup
@@ -254,33 +254,27 @@ def clock_skew_summary(spark: SparkSession, base: str) -> DataFrame:
 QUANTILE_ACCURACY = 1000
 
 
-def _quantiles(col: F.Column) -> list:
-    q = F.percentile_approx(col, [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return [q[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p95", "p99"))]
+def _quantiles(col: F.Column) -> F.Column:
+    return F.percentile_approx(col, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("q")
+
+
+def _quantile_columns() -> list:
+    return [F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p95", "p99"))]
 
 
 def arrival_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Per application, approximate 50/95/99th percentiles of arrival delay in ms."""
     msgs = valid_messages(spark, base)
     delay = F.unix_millis("broker_ts") - F.unix_millis("rowtime")
-    per_app = msgs.groupBy("serverAppId").agg(
-        F.count(F.lit(1)).alias("messages"), F.percentile_approx(delay, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("q")
-    )
-    return per_app.select(
-        "serverAppId", "messages", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p95", "p99"))]
-    )
+    per_app = msgs.groupBy("serverAppId").agg(F.count(F.lit(1)).alias("messages"), _quantiles(delay))
+    return per_app.select("serverAppId", "messages", *_quantile_columns())
 
 
 def process_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Per endpoint, approximate 50/95/99th percentiles of processing time."""
     msgs = valid_messages(spark, base).filter(F.col("processTime").isNotNull())
-    per_endpoint = msgs.groupBy(*ENDPOINT).agg(
-        F.count(F.lit(1)).alias("timed"),
-        F.percentile_approx("processTime", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("q"),
-    )
-    return per_endpoint.select(
-        *ENDPOINT, "timed", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p95", "p99"))]
-    )
+    per_endpoint = msgs.groupBy(*ENDPOINT).agg(F.count(F.lit(1)).alias("timed"), _quantiles(F.col("processTime")))
+    return per_endpoint.select(*ENDPOINT, "timed", *_quantile_columns())
 
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
