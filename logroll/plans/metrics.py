@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logroll.operators import forecast as forecasting
 from logroll.operators import jsoncols
 from logroll.operators.upsert import read_merged, upsert_in_batches
-from logroll.operators.rollup import hourly_rollup as hourly_rollup_of
+from logroll.operators.rollup import hourly_rollup_from_rows
 from logroll.operators.rollup import merge_metrics
 from logroll.plans.logs import rollup_backfill_frame
 from logroll.schemas import JSON_DATE_PATTERN, METRIC_SCHEMA
@@ -33,7 +33,7 @@ def rollup_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Merged per-minute metrics rolled up to UTC hours per endpoint."""
-    return hourly_rollup_of(rollup_merge(spark, base))
+    return hourly_rollup_from_rows(collector_rows(spark, base))
 
 
 def metric_upsert(spark: SparkSession, base: str, batch_hours: int = 1) -> DataFrame:

@@ -345,3 +345,59 @@ def test_replayed_batch_lands_nothing_twice(spark, sf0001):
     append_new_rows(raw, target)
     landed = spark.read.parquet(target)
     assert landed.count() == raw.dropDuplicates(["kafka_partition", "kafka_offset"]).count()
+
+
+def test_table_names_are_identifiers_only(spark, sf0001):
+    from logroll.plans.counts import count_rows
+
+    assert count_rows(spark, sf0001, "nation").collect()[0].row_count == spark.read.parquet(os.path.join(sf0001, "nation.parquet")).count()
+    # Injection attempts and unknown names are made up for the test.
+    for name in ["nation where 1=0", "orders; drop table orders", "orders--", "lineitem l", "test", "", "`nation`"]:
+        with pytest.raises(ValueError):
+            count_rows(spark, sf0001, name)
+
+
+def test_requested_names_are_classified(spark):
+    from logroll.plans.counts import classify_requests
+
+    names = [" nation\t", "`ORDERS`", "test", "nation where 1=0", "``nation``", "", None, "nätion", "1nation"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "req_id long, table_name string")
+    got = {r.req_id: (r.resolved, r.reason) for r in classify_requests(df).collect()}
+    assert got[0] == ("nation", None) and got[1] == ("orders", None)
+    assert got[2] == (None, "unknown")
+    assert all(got[i] == (None, "invalid") for i in (3, 4, 5, 6, 7, 8))
+
+
+def test_kafka_sink_options_carry_producer_settings():
+    from logroll.streaming.sinks import kafka_producer_options
+
+    opts = kafka_producer_options("broker:9092", retries="3")
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["kafka.acks"] == "all" and opts["kafka.batch.size"] == "16384" and opts["kafka.linger.ms"] == "10"
+    assert opts["kafka.retries"] == "3"
+
+
+def test_leaderboard_prints_labels(spark, capsys):
+    from logroll.plans.scores import print_leaderboard
+
+    board = spark.createDataFrame([(2, "b", 1, "b:1"), (1, "a", 2, "a:2")], "rank int, player string, num long, label string")
+    assert print_leaderboard(board) == ["a:2", "b:1"]
+    assert capsys.readouterr().out.splitlines() == ["a:2", "b:1"]
+
+
+def test_positional_binding_checks_column_count(spark):
+    from logroll.schemas import conform
+
+    df = spark.createDataFrame([(1, "x")], "a long, b string")
+    with pytest.raises(ValueError):
+        conform(df, METRIC_SCHEMA)
+
+
+def test_class_chosen_by_column_raises_on_unknown_names(spark):
+    from logroll.functions.status import status_is_by_name
+
+    df = spark.createDataFrame([(500, "STATUS_5XX"), (1, "SOA_ERROR"), (None, "OK")], "status int, cls string")
+    assert [r[0] for r in df.select(status_is_by_name("status", F.col("cls"))).collect()] == [True, True, True]
+    bad = spark.createDataFrame([(500, "Error")], "status int, cls string")
+    with pytest.raises(PySparkException):
+        bad.select(status_is_by_name("status", F.col("cls"))).collect()
