@@ -74,12 +74,20 @@ def classify_requests(requests: DataFrame, available: tuple[str, ...] = AVAILABL
 
 
 def requested_table_counts(spark: SparkSession, base: str) -> DataFrame:
-    """For each available table named validly: how often it was requested and its row count."""
+    """For each available table named validly: how often it was requested and its row count.
+
+    Only tables somebody asked for are counted.  Their names are at most the
+    catalog's table list, so that short list is the one value brought to the
+    driver before the counts run.
+    """
     requests = classify_requests(read_table(spark, base, "count_requests"))
     per_table = requests.filter(F.col("resolved").isNotNull()).groupBy(F.col("resolved").alias("table_name")).agg(
         F.count(F.lit(1)).alias("requests")
     )
-    counts = row_counts(spark, base, AVAILABLE_TABLES)
+    named = tuple(sorted(r[0] for r in per_table.select("table_name").collect()))
+    if not named:
+        return per_table.withColumn("row_count", F.lit(None).cast("bigint"))
+    counts = row_counts(spark, base, named)
     return per_table.join(F.broadcast(counts), "table_name").select("table_name", "requests", "row_count")
 
 

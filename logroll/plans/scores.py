@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logroll.operators import scoring
 from logroll.sources.tables import read_table
+from logroll.sources.textfiles import read_lines
 
 KEYS = ("src_file", "line_no")
 
@@ -19,6 +20,18 @@ def classified_lines(spark: SparkSession, base: str) -> DataFrame:
     return scoring.classify_score_lines(read_table(spark, base, "score_lines"))
 
 
+def parse_score_files(spark: SparkSession, paths: "str | list[str]", strict: bool = True) -> DataFrame:
+    """The batch job on real text files: typed rows of every line, by file and line number.
+
+    ``strict`` fails on the first bad line; otherwise bad lines are left out
+    (``scoring.rejected_scores`` of the same classified lines lists them).
+    """
+    classified = scoring.classify_score_lines(read_lines(spark, paths))
+    if strict:
+        return scoring.strict_scores(classified, KEYS)
+    return scoring.accepted_scores(classified, KEYS)
+
+
 def score_parse(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     """Typed rows of the accepted lines; ``strict`` fails on the first rejected line."""
     classified = classified_lines(spark, base)

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, paths: "str | list[str]") -> DataFrame:
-    """``src_file``, ``line_no`` and ``line`` (without the line feed) of text files."""
-    raw = spark.read.text(paths).select(
+    """``src_file``, ``line_no`` and ``line`` (without the line feed) of text files.
+
+    Lines end at line feeds only, so a carriage return before one stays part
+    of the line, as it is in the raw text.  Hadoop's line reader drops a UTF-8
+    byte-order mark at the very start of a file; marks at the start of later
+    lines are kept.
+    """
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("src_file"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -401,3 +401,28 @@ def test_class_chosen_by_column_raises_on_unknown_names(spark):
     bad = spark.createDataFrame([(500, "Error")], "status int, cls string")
     with pytest.raises(PySparkException):
         bad.select(status_is_by_name("status", F.col("cls"))).collect()
+
+
+def test_score_files_round_trip_through_text(spark, sf0001):
+    """Scoring lines written back to text files parse like the table they came from."""
+    from logroll.plans import scores
+
+    table = spark.read.parquet(os.path.join(sf0001, "score_lines.parquet")).collect()
+    folder = tempfile.mkdtemp(prefix="scores-")
+    by_file = {}
+    for r in table:
+        by_file.setdefault(r.src_file, []).append((r.line_no, r.line))
+    for name, lines in by_file.items():
+        with open(os.path.join(folder, os.path.basename(name)), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(line for _, line in sorted(lines)))
+    from_files = scores.parse_score_files(spark, folder, strict=False).collect()
+    from_table = scores.score_parse(spark, sf0001).collect()
+
+    def keyed(rows):
+        # The file reader drops a byte-order mark that opens a file.
+        def season(r):
+            return r.season.removeprefix("\ufeff") if r.line_no == 1 else r.season
+
+        return sorted((os.path.basename(r.src_file), r.line_no, season(r), *r[3:]) for r in rows)
+
+    assert keyed(from_files) == keyed(from_table)
