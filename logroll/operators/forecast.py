@@ -11,9 +11,9 @@ The forecast for ``h`` minutes ahead is ``level + damping * slope * h``, never
 below zero, with a band of ``z * sd``.  The defaults (four hours of history, a
 smoothing constant of 0.01, no trend) won on held-out hours of the log data:
 per-application minute volumes are small and bursty, and extrapolated trends
-added error.  All three statistics are plain sums
-over the observed minutes plus closed forms for the empty ones, so the model is
-one aggregation: no minute grid is built and no group is gathered in one task.
+added error.  All three statistics are plain sums over the observed minutes
+plus closed forms for the empty ones, so the model is one aggregation: no
+minute grid is built and no group is gathered in one task.
 """
 
 from __future__ import annotations
