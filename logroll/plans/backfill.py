@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logroll.operators import decode
 from logroll.operators.rollup import service_rollup
-from logroll.plans.logs import raw_logs
+from logroll.plans.logs import ROLLUP_BACKFILL_SQL, raw_logs
 from logroll.session import fresh_dir
 from logroll.sources.metric_table import read_metrics, write_metrics
 
@@ -61,3 +61,7 @@ def rollup_day_overwrite(spark: SparkSession, base: str, day: str = "20260315")
     path = fresh_dir(spark, "rollup_day")
     overwrite_day(spark, base, path, day)
     return read_metrics(spark, path).filter(F.col("tableDate") == day)
+
+
+# DuckDB statement of ``rollup_day_overwrite`` for its default day.
+ROLLUP_DAY_OVERWRITE_SQL = "SELECT * FROM (" + ROLLUP_BACKFILL_SQL + ") WHERE tableDate = '20260315'"

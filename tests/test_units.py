@@ -426,3 +426,56 @@ def test_score_files_round_trip_through_text(spark, sf0001):
         return sorted((os.path.basename(r.src_file), r.line_no, season(r), *r[3:]) for r in rows)
 
     assert keyed(from_files) == keyed(from_table)
+
+
+def test_rollup_on_skewed_input_matches_brute_force(spark):
+    """One group holds a third of the records and one record is redelivered 500 times."""
+    import random
+
+    rng = random.Random(11)
+    base_ms = 1773576000000  # 2026-03-15T12:00:00Z
+    records = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        t = base_ms + (5000 if hot else rng.randrange(0, 600_000))
+        records.append(
+            {
+                "@timestamp": dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z"),
+                "requestTime": None if i % 17 == 0 else t - rng.randrange(0, 5000),
+                "log_type": 1,
+                "serverAppId": "hot" if hot else f"app-{i % 7}",
+                "serverInterface": "svc",
+                "serverMethod": "get",
+                "logSide": "server",
+                "requestLegnth": rng.randrange(0, 1000),
+                "responseLength": rng.randrange(0, 2**40),
+                "processTime": rng.randrange(0, 100),
+                "status": rng.choice([0, 200, 3, 302, 404, 503, 600, None]),
+            }
+        )
+    rows = [(i % 4, i, dt.datetime(2026, 3, 15, 13), None, json.dumps(r)) for i, r in enumerate(records)]
+    rows += [rows[1]] * 500
+    raw = spark.createDataFrame(rows, LOG_TOPIC_SCHEMA).repartition(8)
+    got = {tuple(r[:8]): tuple(r[8:]) for r in service_rollup(decode.decode_logs(raw)).collect()}
+
+    want: dict = {}
+    for r in records:
+        t = dt.datetime.fromisoformat(r["@timestamp"].replace("Z", "+00:00"))
+        end = dt.datetime.fromtimestamp((int(t.timestamp()) // 60 + 1) * 60)
+        rq = r["requestTime"]
+        minute = None if rq is None else rq - rq % 60000
+        day = None if rq is None else dt.datetime.fromtimestamp(rq / 1000, dt.timezone.utc).strftime("%Y%m%d")
+        key = (end, minute, day, 1, r["serverAppId"], "svc", "get", "server")
+        acc = want.setdefault(key, [None, None, None, None, None, None, 0, 0, 0, 0, 0, 0])
+        for j, f in enumerate(("requestLegnth", "responseLength", "processTime")):
+            acc[2 * j] = r[f] if acc[2 * j] is None else max(acc[2 * j], r[f])
+            acc[2 * j + 1] = r[f] if acc[2 * j + 1] is None else acc[2 * j + 1] + r[f]
+        s = r["status"]
+        acc[6] += rq is not None
+        if s is not None:
+            acc[7] += 1 <= s <= 9 or s >= 500
+            acc[8] += 1 <= s <= 9
+            acc[9] += 300 <= s <= 399
+            acc[10] += 400 <= s <= 499
+            acc[11] += s >= 500
+    assert got == {k: tuple(v) for k, v in want.items()}
