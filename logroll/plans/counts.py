@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logroll.sources.tables import LOG_TABLES, SHARED_TABLES, read_table
@@ -28,14 +28,25 @@ def check_identifier(name: str) -> str:
     return name
 
 
-def count_rows(spark: SparkSession, base: str, name: str, available: tuple[str, ...] = AVAILABLE_TABLES) -> DataFrame:
-    """One row: ``name`` and the number of rows of that table (every row, NULLs and repeats included)."""
+def count_rows(
+    spark: SparkSession,
+    base: str,
+    name: str,
+    available: tuple[str, ...] = AVAILABLE_TABLES,
+    where: "Column | None" = None,
+) -> DataFrame:
+    """One row: ``name`` and its number of rows (NULLs and repeats included).
+
+    ``where`` optionally restricts the rows counted; by default every row
+    counts.  It is a Column built by the caller, never text from a request.
+    """
     check_identifier(name)
     if name not in available:
         raise ValueError(f"no table named {name!r}")
-    return read_table(spark, base, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count"
-    )
+    table = read_table(spark, base, name)
+    if where is not None:
+        table = table.where(where)
+    return table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
 
 
 def table_row_count(spark: SparkSession, base: str, table_name: str = "log_messages") -> DataFrame:

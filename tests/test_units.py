@@ -479,3 +479,11 @@ def test_rollup_on_skewed_input_matches_brute_force(spark):
             acc[10] += 400 <= s <= 499
             acc[11] += s >= 500
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_row_count_with_a_filter(spark, sf0001):
+    from logroll.plans.counts import count_rows
+
+    nation = spark.read.parquet(os.path.join(sf0001, "nation.parquet"))
+    got = count_rows(spark, sf0001, "nation", where=F.col("n_regionkey") == 1).collect()[0].row_count
+    assert got == nation.filter("n_regionkey = 1").count()
