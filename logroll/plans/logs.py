@@ -311,14 +311,23 @@ def traffic_gaps(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def daily_counts_by_zone(spark: SparkSession, base: str, zone: str = "Asia/Shanghai") -> DataFrame:
-    """Daily requests and errors per application, the day taken in ``zone``."""
-    msgs = valid_messages(spark, base).filter(F.col("requestTime").isNotNull())
-    return msgs.groupBy(day_key("requestTime", zone).alias("day_key"), "serverAppId").agg(
+def daily_counts(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Requests and errors per application and calendar day of ``requestTime`` in ``zone``."""
+    timed = messages.filter(F.col("requestTime").isNotNull())
+    return timed.groupBy(day_key("requestTime", zone).alias("day_key"), "serverAppId").agg(
         F.count(F.lit(1)).alias("requests"), count_status("status", StatusClass.ERROR).alias("errors")
     )
 
 
+def daily_counts_by_zone(spark: SparkSession, base: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Daily requests and errors per application, days cut in the operators' zone.
+
+    The report runs in Asia/Shanghai unless another IANA zone is given;
+    ``daily_counts`` itself defaults to UTC.
+    """
+    return daily_counts(valid_messages(spark, base), zone)
+
+
 def late_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages a record-at-a-time stream with a 2-second watermark would drop."""
     return lateness.late_messages(valid_messages(spark, base))
