@@ -434,7 +434,7 @@ SELECT kafka_partition, kafka_offset, rowtime, requestTime, log_type, serverAppI
 FROM valid
 """
 
-# Rejects carry a free-text reason; the reference fixes only which records they are.
+# Rejects carry a free-text reason; only which records are rejected is fixed.
 LOG_REJECTS_SQL = VALID_MESSAGES_SQL + """
 SELECT kafka_partition, kafka_offset, broker_ts, value, 'rejected' AS reason
 FROM checked WHERE NOT ok OR ok IS NULL
