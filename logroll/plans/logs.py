@@ -36,6 +36,11 @@ def valid_messages(spark: SparkSession, base: str) -> DataFrame:
     return decode.decode_logs(raw_logs(spark, base))
 
 
+def _messages(spark: SparkSession, base: str, messages: DataFrame | None) -> DataFrame:
+    """Valid messages given by the caller (for example a landed table), else decoded now."""
+    return messages if messages is not None else valid_messages(spark, base)
+
+
 def log_decode(spark: SparkSession, base: str) -> DataFrame:
     """Typed rows of the wire schema for every decodable record."""
     return valid_messages(spark, base).select(*LOG_DECODE_COLUMNS)
@@ -74,14 +79,14 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def rollup_backfill_frame(spark: SparkSession, base: str) -> DataFrame:
+def rollup_backfill_frame(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """The per-minute metric rows of every valid message (not yet written)."""
-    return service_rollup(valid_messages(spark, base))
+    return service_rollup(_messages(spark, base, messages))
 
 
-def time_keys(spark: SparkSession, base: str) -> DataFrame:
+def time_keys(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """The rollup's time keys of every valid message."""
-    return valid_messages(spark, base).select(
+    return _messages(spark, base, messages).select(
         "kafka_partition",
         "kafka_offset",
         "requestTime",
@@ -91,9 +96,9 @@ def time_keys(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def window_counts(spark: SparkSession, base: str) -> DataFrame:
+def window_counts(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Messages per 60-second tumbling event-time window."""
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     return (
         msgs.groupBy(window_start("rowtime").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count("requestTime").alias("with_request_time"))
@@ -106,9 +111,9 @@ def window_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def status_class_counts(spark: SparkSession, base: str) -> DataFrame:
+def status_class_counts(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per application, messages in each status class, written in SQL with ``status_is``."""
-    valid_messages(spark, base).createOrReplaceTempView("valid_log_messages")
+    _messages(spark, base, messages).createOrReplaceTempView("valid_log_messages")
     register_sql_functions(spark)
     return spark.sql(STATUS_CLASS_COUNTS_SPARK_SQL)
 
@@ -129,27 +134,27 @@ GROUP BY serverAppId
 """
 
 
-def status_count_by_name(spark: SparkSession, base: str, class_name: str = "STATUS_5XX") -> DataFrame:
+def status_count_by_name(spark: SparkSession, base: str, class_name: str = "STATUS_5XX", messages: DataFrame | None = None) -> DataFrame:
     """Per application, messages in one class named at run time; unknown names fail."""
     cls = StatusClass.parse(class_name)
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     return msgs.groupBy("serverAppId").agg(
         F.lit(cls.value).alias("class"), count_status("status", cls).alias("matched")
     )
 
 
-def status_histogram(spark: SparkSession, base: str) -> DataFrame:
+def status_histogram(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Messages per exact status code (NULL is one value)."""
-    return valid_messages(spark, base).groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
+    return _messages(spark, base, messages).groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def endpoint_inventory(spark: SparkSession, base: str) -> DataFrame:
+def endpoint_inventory(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Every endpoint with its traffic, first and last event time and distinct log sides.
 
     Grouping first by (endpoint, logSide) turns the distinct count of sides into
     a plain count, avoiding Spark's expand step for distinct aggregates.
     """
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     per_side = msgs.groupBy(*ENDPOINT, "logSide").agg(
         F.count(F.lit(1)).alias("n"), F.min("rowtime").alias("lo"), F.max("rowtime").alias("hi")
     )
@@ -171,9 +176,9 @@ def _endpoint_order() -> list:
     return [F.col(c).asc_nulls_first() for c in ENDPOINT]
 
 
-def top_error_endpoints(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def top_error_endpoints(spark: SparkSession, base: str, k: int = 10, messages: DataFrame | None = None) -> DataFrame:
     """The ``k`` endpoints with the most errors, ties by endpoint text."""
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     per_endpoint = msgs.groupBy(*ENDPOINT).agg(
         count_status("status", StatusClass.ERROR).alias("errors"), F.count(F.lit(1)).alias("messages")
     )
@@ -181,9 +186,9 @@ def top_error_endpoints(spark: SparkSession, base: str, k: int = 10) -> DataFram
     return ranked.select("rank", *ENDPOINT, "errors", "messages")
 
 
-def top_slow_endpoints(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def top_slow_endpoints(spark: SparkSession, base: str, k: int = 10, messages: DataFrame | None = None) -> DataFrame:
     """The ``k`` endpoints with the longest single processing time."""
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     per_endpoint = msgs.groupBy(*ENDPOINT).agg(
         F.max("processTime").alias("max_process_time"), F.count(F.lit(1)).alias("messages")
     )
@@ -195,9 +200,9 @@ def top_slow_endpoints(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     return ranked.select("rank", *ENDPOINT, "max_process_time", "messages")
 
 
-def largest_responses(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def largest_responses(spark: SparkSession, base: str, k: int = 10, messages: DataFrame | None = None) -> DataFrame:
     """The ``k`` individual messages with the largest response size."""
-    msgs = valid_messages(spark, base).filter(F.col("responseLength").isNotNull())
+    msgs = _messages(spark, base, messages).filter(F.col("responseLength").isNotNull())
     ranked = _ranked(msgs, [F.desc("responseLength"), F.asc("kafka_partition"), F.asc("kafka_offset")], k)
     return ranked.select("rank", "kafka_partition", "kafka_offset", *ENDPOINT, "responseLength")
 
@@ -216,9 +221,9 @@ AUDITED_FIELDS = (
 )
 
 
-def log_field_null_audit(spark: SparkSession, base: str) -> DataFrame:
+def log_field_null_audit(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """How often each decoded field is absent or null, in one pass over the messages."""
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     wide = msgs.agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.count_if(F.col(f).isNull()).alias(f) for f in AUDITED_FIELDS],
@@ -227,9 +232,9 @@ def log_field_null_audit(spark: SparkSession, base: str) -> DataFrame:
     return long.select("field", "nulls", "messages")
 
 
-def client_server_mismatch(spark: SparkSession, base: str) -> DataFrame:
+def client_server_mismatch(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Endpoint request minutes whose client-side and server-side line counts differ."""
-    msgs = valid_messages(spark, base).filter(F.col("requestTime").isNotNull())
+    msgs = _messages(spark, base, messages).filter(F.col("requestTime").isNotNull())
     per_minute = msgs.groupBy(*ENDPOINT, epoch_bucket("requestTime").alias("request_minute")).agg(
         F.count_if(F.col("logSide") == "client").alias("client"),
         F.count_if(F.col("logSide") == "server").alias("server"),
@@ -237,9 +242,9 @@ def client_server_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return per_minute.filter("client > 0 AND server > 0 AND client <> server")
 
 
-def clock_skew_summary(spark: SparkSession, base: str) -> DataFrame:
+def clock_skew_summary(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per application, event-time clock minus request-time clock in milliseconds."""
-    msgs = valid_messages(spark, base).filter(F.col("requestTime").isNotNull())
+    msgs = _messages(spark, base, messages).filter(F.col("requestTime").isNotNull())
     skew = F.unix_millis("rowtime") - F.col("requestTime")
     return msgs.groupBy("serverAppId").agg(
         F.count(F.lit(1)).alias("pairs"),
@@ -262,17 +267,17 @@ def _quantile_columns() -> list:
     return [F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p95", "p99"))]
 
 
-def arrival_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+def arrival_delay_quantiles(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per application, approximate 50/95/99th percentiles of arrival delay in ms."""
-    msgs = valid_messages(spark, base)
+    msgs = _messages(spark, base, messages)
     delay = F.unix_millis("broker_ts") - F.unix_millis("rowtime")
     per_app = msgs.groupBy("serverAppId").agg(F.count(F.lit(1)).alias("messages"), _quantiles(delay))
     return per_app.select("serverAppId", "messages", *_quantile_columns())
 
 
-def process_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+def process_time_quantiles(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per endpoint, approximate 50/95/99th percentiles of processing time."""
-    msgs = valid_messages(spark, base).filter(F.col("processTime").isNotNull())
+    msgs = _messages(spark, base, messages).filter(F.col("processTime").isNotNull())
     per_endpoint = msgs.groupBy(*ENDPOINT).agg(F.count(F.lit(1)).alias("timed"), _quantiles(F.col("processTime")))
     return per_endpoint.select(*ENDPOINT, "timed", *_quantile_columns())
 
@@ -281,9 +286,9 @@ def process_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
 DISTINCT_RSD = 0.01
 
 
-def approx_distinct_endpoints(spark: SparkSession, base: str) -> DataFrame:
+def approx_distinct_endpoints(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per application, estimated number of distinct (interface, method) pairs."""
-    msgs = valid_messages(spark, base).filter(
+    msgs = _messages(spark, base, messages).filter(
         F.col("serverInterface").isNotNull() & F.col("serverMethod").isNotNull()
     )
     return msgs.groupBy("serverAppId").agg(
@@ -291,14 +296,14 @@ def approx_distinct_endpoints(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def traffic_gaps(spark: SparkSession, base: str) -> DataFrame:
+def traffic_gaps(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Runs of empty minutes between an application's first and last message.
 
     Messages are first reduced to distinct (application, minute) pairs, so the
     per-application window sees at most one row per minute of the time span,
     however many messages a hot application sends.
     """
-    msgs = valid_messages(spark, base).filter(F.col("serverAppId").isNotNull())
+    msgs = _messages(spark, base, messages).filter(F.col("serverAppId").isNotNull())
     minutes = msgs.select("serverAppId", minute_start("rowtime").alias("minute")).distinct()
     nxt = F.lead("minute").over(Window.partitionBy("serverAppId").orderBy("minute"))
     steps = minutes.withColumn("next_minute", nxt)
@@ -319,28 +324,28 @@ def daily_counts(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def daily_counts_by_zone(spark: SparkSession, base: str, zone: str = "Asia/Shanghai") -> DataFrame:
+def daily_counts_by_zone(spark: SparkSession, base: str, zone: str = "Asia/Shanghai", messages: DataFrame | None = None) -> DataFrame:
     """Daily requests and errors per application, days cut in the operators' zone.
 
     The report runs in Asia/Shanghai unless another IANA zone is given;
     ``daily_counts`` itself defaults to UTC.
     """
-    return daily_counts(valid_messages(spark, base), zone)
+    return daily_counts(_messages(spark, base, messages), zone)
 
 
-def late_messages(spark: SparkSession, base: str) -> DataFrame:
+def late_messages(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Messages a record-at-a-time stream with a 2-second watermark would drop."""
-    return lateness.late_messages(valid_messages(spark, base))
+    return lateness.late_messages(_messages(spark, base, messages))
 
 
-def late_rows_per_window(spark: SparkSession, base: str) -> DataFrame:
+def late_rows_per_window(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """Per window end, messages that arrived after the window had closed."""
-    return lateness.late_rows_per_window(valid_messages(spark, base))
+    return lateness.late_rows_per_window(_messages(spark, base, messages))
 
 
-def rollup_sql(spark: SparkSession, base: str) -> DataFrame:
+def rollup_sql(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
     """The rollup as one SQL statement over a view of decoded logs, bound by position."""
-    valid_messages(spark, base).createOrReplaceTempView("global_soa_logs")
+    _messages(spark, base, messages).createOrReplaceTempView("global_soa_logs")
     register_sql_functions(spark)
     return conform(spark.sql(ROLLUP_SPARK_SQL), METRIC_SCHEMA, by_position=True)
 
