@@ -2,7 +2,9 @@
 
 Every job reads the raw topic table, decodes it strictly (one row per record,
 redelivered copies once) and aggregates with built-in expressions.  Each
-function takes the Spark session and the folder holding the tables.
+function takes the Spark session and the folder holding the tables; the
+analytic jobs also take ``messages=``, already decoded messages such as a
+landed table (``plans.landed``), and then skip the decode.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the raw
 tables; the test suite runs them as an independent check.
@@ -25,10 +27,15 @@ ENDPOINT = ("serverAppId", "serverInterface", "serverMethod")
 LOG_DECODE_COLUMNS = ("kafka_partition", "kafka_offset") + decode.LOG_COLUMNS
 
 
+def topic_table(spark: SparkSession, base: str) -> DataFrame:
+    """The raw topic records as stored."""
+    use_utc(spark)
+    return read_table(spark, base, "log_messages")
+
+
 def raw_logs(spark: SparkSession, base: str) -> DataFrame:
     """The raw topic records, spread over all cores for the JSON parse."""
-    use_utc(spark)
-    return spread(read_table(spark, base, "log_messages"))
+    return spread(topic_table(spark, base))
 
 
 def valid_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +60,7 @@ def log_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def message_dedupe(spark: SparkSession, base: str) -> DataFrame:
     """One row per (kafka_partition, kafka_offset); values are not parsed."""
-    raw = raw_logs(spark, base)
+    raw = topic_table(spark, base)
     return decode.distinct_records(raw).select(
         "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "value"
     )
@@ -61,7 +68,7 @@ def message_dedupe(spark: SparkSession, base: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition: offset range, distinct records, missing and redelivered offsets."""
-    raw = raw_logs(spark, base).select("kafka_partition", "kafka_offset")
+    raw = topic_table(spark, base).select("kafka_partition", "kafka_offset")
     per_offset = raw.groupBy("kafka_partition", "kafka_offset").agg(F.count(F.lit(1)).alias("copies"))
     per_partition = per_offset.groupBy("kafka_partition").agg(
         F.min("kafka_offset").alias("first_offset"),
