@@ -135,8 +135,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: float = SIMILAR) -> DataFrame:
     """Group documents whose texts are copies or near copies.
 
-    Returns one row for each distinct non-null ``key``: ``doc_id``, ``class_id`` (the least id of its group) and
-    ``class_size`` (ids in the group).  Texts with the same words are copies; texts without any word are copies
+    Returns one row for each distinct non-null ``key``: ``doc_id`` and ``class_id``, the least id of its group.
+    Texts with the same words are copies; texts without any word are copies
     if they are equal, null counting as empty.  Other texts are linked at a weighted Jaccard
     similarity of ``similar`` or more, and groups are the connected ones.  Rows that repeat an id count as one
     document, whose versions belong together.  Rows without an id take no part.
@@ -171,13 +171,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     versions = copies.groupBy("node").agg(F.count("*").alias("n"), F.collect_set("first").alias("firsts")).where("n > 1")
     links = links.unionByName(versions.select(F.col("node").alias("a"), F.explode("firsts").alias("b")))
     roots = connected_groups(links)
-    grouped = (
+    return (
         copies.groupBy("node").agg(F.min("first").alias("first"))
         .join(roots.select(F.col("node").alias("first"), "root"), "first", "left")
         .select(F.col("node").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
     )
-    sizes = grouped.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return grouped.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
 
 
 def near_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
