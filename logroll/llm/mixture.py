@@ -20,7 +20,7 @@ SLOT_WORDS = 64
 MOST_REPEATS = 3
 # Fractional part of the golden ratio times 2^32: the step from one slot's point to the next.
 GOLDEN = 2654435769
-PART_ROWS = 20_000
+PART_ROWS = 4_000
 
 
 def word_count(text: Column) -> Column:
