@@ -12,6 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
+# 0001-01-02 and 9999-12-31 in UTC: days that keep a four-digit year in every zone.
+FIRST_DAY_MS, LAST_DAY_MS = -62_135_510_400_000, 253_402_214_399_999
+# ``day_key`` of ``requestTime`` in SQL.
+DAY_KEY_SQL = f"""date_format(cast(convert_timezone('UTC', timestamp_millis(
+           CASE WHEN requestTime BETWEEN {FIRST_DAY_MS} AND {LAST_DAY_MS} THEN requestTime END)) AS date), 'yyyyMMdd')"""
 WINDOW = "60 seconds"
 
 
@@ -33,9 +38,11 @@ def day_key(millis: "str | Column", zone: str = "UTC") -> Column:
     """Calendar date of epoch milliseconds in ``zone``, as ``yyyyMMdd`` text.
 
     The instant is turned into the wall clock of ``zone`` and cut to a date, so
-    the key does not depend on the session time zone.
+    the key does not depend on the session time zone.  An instant outside the years 1
+    to 9999 (a time sent in micro- or nanoseconds, say) has no such key and gives NULL.
     """
-    wall = F.convert_timezone(None, F.lit(zone), F.timestamp_millis(_col(millis)))
+    known = F.when(_col(millis).between(FIRST_DAY_MS, LAST_DAY_MS), _col(millis))
+    wall = F.convert_timezone(None, F.lit(zone), F.timestamp_millis(known))
     return F.date_format(wall.cast("date"), "yyyyMMdd")
 
 

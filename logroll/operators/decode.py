@@ -32,25 +32,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logroll.operators.jsoncols import one_object, parsed_alone
 from logroll.schemas import EVENT_TIME_KEY, LOG_FIELDS
 
 RECORD_KEY = ("kafka_partition", "kafka_offset")
 REASON = "reject_reason"
 _PARSED = "_parsed"
-_CORRUPT = "_corrupt_record"
 
 # ISO-8601 event time with a zone: the only accepted form of "@timestamp".
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+EVENT_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Read schema: the declared keys only; integers typed, text keys and the event
-# time as VARIANT; plus the corrupt-record text.
+# time as VARIANT.
 _READ_SCHEMA = T.StructType(
     [T.StructField(EVENT_TIME_KEY, T.VariantType())]
     + [
         T.StructField(name, T.VariantType() if isinstance(dtype, T.StringType) else dtype)
         for name, dtype in LOG_FIELDS
     ]
-    + [T.StructField(_CORRUPT, T.StringType())]
 )
 _TEXT_FIELDS = tuple(name for name, dtype in LOG_FIELDS if isinstance(dtype, T.StringType))
 
@@ -88,8 +87,8 @@ def classify_log_records(raw: DataFrame, value_col: str = "value") -> DataFrame:
     # The parse is produced by a one-element ``explode`` (a Generate node), not a
     # projection: Catalyst cannot push a filter on the verdict below it, so each
     # value is parsed exactly once even when callers filter right away.
-    parsed_value = F.from_json(value, _READ_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = raw.select("*", F.explode(F.array(parsed_value)).alias(_PARSED))
+    parsed = raw.select("*", F.explode(F.array(parsed_alone(value, _READ_SCHEMA))).alias(_PARSED))
+    parsed = parsed.withColumn(_PARSED, one_object(F.col(_PARSED)))
     ts_kind = _json_type(EVENT_TIME_KEY)
     ts_text = F.try_variant_get(_field(EVENT_TIME_KEY), "$", "string")
     rowtime = F.when(ts_text.rlike(EVENT_TIME_PATTERN), ts_text.try_cast("timestamp"))
@@ -98,10 +97,10 @@ def classify_log_records(raw: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(value.isNull(), F.lit("value is NULL"))
         .when(F.trim(value) == "", F.lit("value is empty"))
         .when(
-            F.col(_PARSED).isNull() | _field(_CORRUPT).isNotNull(),
+            F.col(_PARSED).isNull(),
             F.when(
                 value.rlike(r"^\s*\{"),
-                F.lit("malformed or cut-short JSON, or an integer key with a non-integer value"),
+                F.lit("not one well-formed JSON object, or an integer key with a non-integer value"),
             ).otherwise(F.lit("not a JSON object")),
         )
         .when(ts_kind.isNull(), F.lit("@timestamp is missing"))

@@ -29,32 +29,39 @@ def encode_rows(df: DataFrame, timestamp_format: str, zone: str = "UTC", name: s
     return df.select(to_json_column(df.columns, timestamp_format, zone).alias(name))
 
 
-def from_json_column(
-    col: "str | Column",
-    schema: T.DataType,
-    timestamp_format: str | None = None,
-    zone: str = "UTC",
-    corrupt_field: str | None = None,
-) -> Column:
-    """Decode a JSON text column against a declared schema (keys bound by name)."""
-    opts = {"mode": "PERMISSIVE", "timeZone": zone}
-    if timestamp_format:
-        opts["timestampFormat"] = timestamp_format
-    if corrupt_field:
-        opts["columnNameOfCorruptRecord"] = corrupt_field
-    return F.from_json(F.col(col) if isinstance(col, str) else col, schema, opts)
+_CORRUPT = "_corrupt_record"
+_WHOLE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parsed_alone(text: "str | Column", schema: T.StructType, **options: str) -> Column:
+    """Parse a text that should be one JSON object and nothing else; see ``one_object``.
+
+    Spark's JSON reader stops after the first value of a text.  Here the text stands inside an
+    array with a key after it, so anything before or after the object breaks the
+    whole or adds an element.
+    """
+    whole = T.StructType(
+        [T.StructField("v", T.ArrayType(schema)), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
+    )
+    col = F.col(text) if isinstance(text, str) else text
+    return F.from_json(F.concat(F.lit('{"v":['), col, F.lit('],"end":1}')), whole, {**_WHOLE, **options})
+
+
+def one_object(parsed: Column) -> Column:
+    """The object of ``parsed_alone``, or NULL if the text was not exactly one well-formed JSON object."""
+    whole = parsed.getField(_CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(parsed.getField("v")) == 1)
+    return F.when(whole, F.get(parsed.getField("v"), F.lit(0)))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType, value: str = "value",
                     timestamp_format: str | None = None) -> DataFrame:
     """Decode JSON messages into the columns of ``schema``; an undecodable message fails the job."""
-    corrupt = "_corrupt_record"
-    read_schema = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
-    parsed = messages.select(from_json_column(value, read_schema, timestamp_format, corrupt_field=corrupt).alias("m"))
-    bad = F.col("m").isNull() | F.col(f"m.{corrupt}").isNotNull()
-    error = F.raise_error(F.concat(F.lit("undecodable message: "), F.coalesce(F.col(f"m.{corrupt}"), F.lit("NULL"))))
-    # The check sits inside every output column (a separate filter would be
-    # pushed below the parse and decode each message twice).
+    options = {"timeZone": "UTC"} | ({"timestampFormat": timestamp_format} if timestamp_format else {})
+    parsed = messages.select(F.col(value).alias("text"), F.explode(F.array(parsed_alone(value, schema, **options))).alias("whole"))
+    parsed = parsed.select("text", one_object(F.col("whole")).alias("m"))
+    bad = F.col("m").isNull()
+    error = F.raise_error(F.concat(F.lit("undecodable message: "), F.coalesce("text", F.lit("NULL"))))
+    # The check sits inside every output column, so it cannot be pruned away.
     return parsed.select(
         *[F.when(bad, error).otherwise(F.col("m").getField(f.name)).alias(f.name) for f in schema.fields]
     )

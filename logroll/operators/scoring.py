@@ -26,15 +26,15 @@ TEXT_FIELDS = ("season", "player", "play_num")
 DECIMAL_FIELDS = ("time", "assists", "steals", "blocks", "scores")
 MIN_FIELDS = 9
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 REASON = "reject_reason"
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a line, trailing empty fields dropped (as Java's ``String.split``)."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def _decimal(text: Column) -> tuple[Column, Column]:

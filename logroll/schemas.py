@@ -8,6 +8,7 @@ metric table are spelled ``...Legnth``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # JSON keys of one log record and the Spark type each decodes to, in wire order.
@@ -130,7 +131,5 @@ def conform(df: DataFrame, schema: T.StructType, by_position: bool = True) -> Da
             f"query has {len(df.columns)} columns, sink declares {len(schema.fields)}"
         )
     if by_position:
-        return df.select(
-            *[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)]
-        )
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = df.toDF(*schema.names)  # by position, so the query may repeat a name
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
