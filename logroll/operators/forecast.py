@@ -1,24 +1,21 @@
 """Per-application forecast of per-minute request volume, from merged minute metrics.
 
-Per application, over the ``history`` minutes before its last observed minute
-(minutes without rows count as zero requests):
+All applications are forecast for the same minutes, those after the last minute of the
+whole table.  Minutes without rows count as zero requests.  Per application, over all
+minutes of the table:
 
 * ``level``: exponentially weighted mean of the volume, recent minutes weighing most;
-* ``slope``: least-squares trend of volume per minute;
-* ``sd``: standard deviation of the volume over the history.
+* ``by_hour``: mean volume at each UTC hour of the day;
+* ``sd``: standard deviation of the volume.
 
-The forecast for ``h`` minutes ahead is ``level + damping * slope * h``, never
-below zero, with a band of ``z * sd``.  The defaults (four hours of history, a
-smoothing constant of 0.01, no trend) won on held-out hours of the log data:
-per-application minute volumes are small and bursty, and extrapolated trends
-added error.  All three statistics are plain sums over the observed minutes
-plus closed forms for the empty ones, so the model is one aggregation: no
-minute grid is built and no group is gathered in one task.
+The forecast of a minute mixes ``level`` with the mean of its hour of the day and has a band of
+``z * sd``.  The statistics come from sums per application and hour, taken in one pass over the
+table, and closed forms for the empty minutes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE_US = 60_000_000
@@ -32,44 +29,60 @@ def per_minute_volume(merged: DataFrame) -> DataFrame:
     )
 
 
-def fit(volume: DataFrame, history: int = 240, alpha: float = 0.01) -> DataFrame:
-    """Per application: last minute, level, slope and sd of the last ``history`` minutes."""
-    last = volume.groupBy("serverAppId").agg(F.max("minute").alias("last_minute"))
-    aged = volume.join(last, "serverAppId").withColumn(
-        "age", ((F.unix_micros("last_minute") - F.unix_micros("minute")) / MINUTE_US).cast("long")
-    )
-    recent = aged.filter(F.col("age") < history)
-    # x = position in the window, 0 (oldest) .. n-1 (last minute)
-    x = (F.lit(history - 1) - F.col("age")).cast("double")
-    y = F.col("requests")
-    w = F.pow(F.lit(1.0 - alpha), F.col("age").cast("double"))
-    sums = recent.groupBy("serverAppId", "last_minute").agg(
+def _minutes_at(hour, before):
+    """Minutes since the epoch that lie at an hour of the day and before a minute number."""
+    return F.floor(before / 1440) * 60 + F.least(F.greatest(F.pmod(before, F.lit(1440)) - hour * 60, F.lit(0)), F.lit(60))
+
+
+def fit(volume: DataFrame, alpha: float = 0.01) -> DataFrame:
+    """Per application: the table's last minute, level, mean by hour of the day and standard deviation."""
+    number = F.floor(F.unix_micros("minute") / MINUTE_US)
+    y, hour = F.col("requests"), F.floor(F.col("n") / 60)
+    hours = volume.select("serverAppId", "requests", number.alias("n")).groupBy("serverAppId", hour.alias("hour")).agg(
         F.sum(y).alias("sy"),
         F.sum(y * y).alias("syy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(w * y).alias("swy"),
+        F.sum(y * F.pow(F.lit(1.0 - alpha), (59 - F.col("n") % 60).cast("double"))).alias("swy"),
+        F.min("n").alias("first"),
+        F.max("n").alias("last"),
     )
-    n = float(history)
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    sw = (1 - (1 - alpha) ** history) / alpha
+    # One row per application and hour is left here.
+    everything = Window.partitionBy(F.lit(0))
+    hours = hours.withColumn("first", F.min("first").over(everything)).withColumn("last", F.max("last").over(everything))
+    age = (F.col("last") - F.col("hour") * 60 - 59).cast("double")
+    daily = hours.groupBy("serverAppId", "first", "last", (F.col("hour") % 24).cast("int").alias("at")).agg(
+        F.sum("sy").alias("sy"), F.sum("syy").alias("syy"), F.sum(F.col("swy") * F.pow(F.lit(1.0 - alpha), age)).alias("swy")
+    )
+    seen = _minutes_at(F.col("at"), F.col("last") + 1) - _minutes_at(F.col("at"), F.col("first"))
+    n = F.col("last") - F.col("first") + 1
     mean = F.col("sy") / n
-    return sums.select(
-        "serverAppId",
-        "last_minute",
-        (F.col("swy") / F.lit(sw)).alias("level"),
-        ((F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)).alias("slope"),
-        F.sqrt(F.greatest(F.lit(0.0), F.col("syy") / n - mean * mean)).alias("sd"),
+    return (
+        daily.withColumn("mean", F.col("sy") / seen)
+        .groupBy("serverAppId", "first", "last")
+        .agg(*(F.sum(c).alias(c) for c in ("sy", "syy", "swy")), F.map_from_entries(F.collect_list(F.struct("at", "mean"))).alias("by_hour"))
+        .select(
+            "serverAppId",
+            F.timestamp_micros(F.col("last") * MINUTE_US).alias("last_minute"),
+            (F.col("swy") * alpha / (1 - F.pow(F.lit(1.0 - alpha), n.cast("double")))).alias("level"),
+            "by_hour",
+            F.sqrt(F.greatest(F.lit(0.0), F.col("syy") / n - mean * mean)).alias("sd"),
+        )
     )
 
 
-def forecast(model: DataFrame, horizon: int = 60, damping: float = 0.0, z: float = 1.96) -> DataFrame:
-    """``horizon`` future minutes per application with forecast and band."""
+def forecast(model: DataFrame, horizon: int = 60, daily: float = 0.5, z: float = 1.96) -> DataFrame:
+    """``horizon`` future minutes per application with forecast and band.
+
+    ``daily`` is the weight of the hour-of-day mean; an hour never seen uses the level alone.
+    """
     steps = model.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    point = F.greatest(F.lit(0.0), F.col("level") + F.lit(damping) * F.col("slope") * F.col("h"))
+    micros = F.unix_micros("last_minute") + F.col("h").cast("bigint") * F.lit(MINUTE_US)
+    at = (F.floor(micros / (60 * MINUTE_US)) % 24).cast("int")
+    # An hour inside the table's span without rows of an application has a mean of zero, which its map leaves out.
+    usual = F.coalesce(F.try_element_at("by_hour", at), F.when(F.size("by_hour") > 0, F.lit(0.0)), F.col("level"))
+    point = F.lit(1 - daily) * F.col("level") + F.lit(daily) * usual
     return steps.select(
         "serverAppId",
-        F.timestamp_micros(F.unix_micros("last_minute") + F.col("h").cast("bigint") * F.lit(MINUTE_US)).alias("minute"),
+        F.timestamp_micros(micros).alias("minute"),
         point.alias("forecast"),
         F.greatest(F.lit(0.0), point - F.lit(z) * F.col("sd")).alias("lower"),
         (point + F.lit(z) * F.col("sd")).alias("upper"),

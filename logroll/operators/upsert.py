@@ -1,16 +1,12 @@
 """Idempotent upsert of collector metric rows into a globally merged metric table.
 
-The target holds one row per group of the eight metric keys with the merged
-maxima, sums and counts, the number of contributing collectors and the set of
-their names.  Applying a row whose collector already contributed to its group
-changes nothing; any other row is combined in.  The table is partitioned by
-the hour of the window end (``window_hour``): a batch rewrites only the hours
-it touches (dynamic partition overwrite), since collectors emit each minute
-within minutes of its close.
-
-Because contributions are remembered per group, re-applying a batch (a
-replayed micro-batch, a rerun) leaves the table unchanged, and the final table
-does not depend on how the rows were batched.
+The target has two parts, both partitioned by the hour of the window end.  ``rows`` keeps what each
+collector reported for a group, once.  ``merged`` holds one row per group of the eight metric keys.  A batch
+first appends its new reports and then rebuilds the merged hours it touches from all reports of those hours.
+
+So re-applying a batch (a replayed micro-batch, a rerun) changes nothing, the result does not
+depend on how rows were batched, and a job that dies while it replaces an hour loses nothing: the
+replayed batch rebuilds that hour from the kept reports.
 """
 
 from __future__ import annotations
@@ -20,17 +16,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logroll.operators.rollup import merge_aggregates
+from logroll.operators.rollup import merge_metrics
 from logroll.schemas import MERGED_METRIC_SCHEMA, METRIC_KEYS
-from logroll.session import checkpoint_root
 from logroll.sources.tables import read_parquet_if_exists
 
 HOUR = "window_hour"
-COLLECTOR_SET = "collector_set"
 
 
 def _hour(col: str = "date"):
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(col)), "yyyyMMddHH")
+    """The UTC hour as a number that Spark also reads back from a folder name; 0 without a time."""
+    text = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col(col)), "yyyyMMddHH")
+    return F.coalesce(text.cast("bigint"), F.lit(0))
 
 
 def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()):
@@ -41,49 +37,42 @@ def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()):
 def apply_metric_batch(batch: DataFrame, target: str) -> None:
     """Merge the collector rows of ``batch`` into the table at ``target``."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    rows = batch.dropDuplicates(["collector", *METRIC_KEYS]).withColumn(HOUR, _hour())
+    columns = [c for c in MERGED_METRIC_SCHEMA.names if c != "collectors"] + ["collector"]
+    rows = batch.select(*columns).dropDuplicates(["collector", *METRIC_KEYS]).withColumn(HOUR, _hour())
     hours = [r[0] for r in rows.select(HOUR).distinct().collect()]
     if not hours:
         return
-    fresh = rows.select(*METRIC_KEYS, HOUR, *[c for c in MERGED_METRIC_SCHEMA.names if c not in METRIC_KEYS and c != "collectors"],
-                        F.array("collector").alias(COLLECTOR_SET))
-    current = read_parquet_if_exists(spark, target)
-    if current is not None:
-        current = current.filter(F.col(HOUR).isin(hours)).select(*fresh.columns)
-        present = current.select(*METRIC_KEYS, F.explode(COLLECTOR_SET).alias("collector"))
-        new_rows = rows.join(present, _same_key(rows, present, ("collector",)), "left_anti")
-        fresh = new_rows.select(*fresh.columns[:-1], F.array("collector").alias(COLLECTOR_SET))
-        combined = current.unionByName(fresh)
-    else:
-        combined = fresh
-    merged = combined.groupBy(*METRIC_KEYS, HOUR).agg(
-        *merge_aggregates(), F.array_sort(F.array_distinct(F.flatten(F.collect_list(COLLECTOR_SET)))).alias(COLLECTOR_SET)
-    )
-    # Cut the lineage to the target before overwriting the hours it was read from.
-    merged = merged.withColumn("collectors", F.size(COLLECTOR_SET).cast("bigint")).checkpoint(eager=True)
+    kept = read_parquet_if_exists(spark, f"{target}/rows")
+    if kept is not None:
+        kept = kept.filter(F.col(HOUR).isin(hours))
+        rows = rows.join(kept, _same_key(rows, kept, ("collector",)), "left_anti")
+    rows.write.mode("append").partitionBy(HOUR).parquet(f"{target}/rows")
+    touched = spark.read.parquet(f"{target}/rows").filter(F.col(HOUR).isin(hours))
     (
-        merged.write.mode("overwrite")
+        merge_metrics(touched).withColumn(HOUR, _hour())
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR)
-        .parquet(target)
+        .parquet(f"{target}/merged")
     )
 
 
 def read_merged(spark, target: str) -> DataFrame:
     """The merged metric table in its twenty-one output columns."""
-    return spark.read.parquet(target).select(*MERGED_METRIC_SCHEMA.names)
+    return spark.read.parquet(f"{target}/merged").select(*MERGED_METRIC_SCHEMA.names)
 
 
 def upsert_in_batches(rows: DataFrame, target: str, batch_hours: int = 1, order: str = "emitted_at") -> int:
     """Apply ``rows`` to ``target`` in consecutive batches of ``batch_hours`` hours of ``order``.
 
-    Returns the number of batches.  The batch boundaries are the distinct hours
-    of ``order`` (bounded by the time span, not by the row count).
+    Returns the number of batches.  Each batch reads its time range by bounds that reach the scan; rows
+    without a time come first.
     """
-    bucket = F.floor(F.unix_seconds(order) / (3600 * batch_hours))
-    keyed = rows.withColumn("_batch", bucket)
-    batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
+    seconds = 3600 * batch_hours
+    found = rows.select(F.floor(F.unix_seconds(order) / seconds).alias("b")).distinct().collect()
+    batches = sorted((r["b"] for r in found), key=lambda b: (b is not None, b))
     for b in batches:
-        apply_metric_batch(keyed.filter(F.col("_batch") == b).drop("_batch"), target)
+        at = F.col(order)
+        within = at.isNull() if b is None else (at >= F.timestamp_seconds(F.lit(b * seconds))) & (at < F.timestamp_seconds(F.lit((b + 1) * seconds)))
+        apply_metric_batch(rows.filter(within), target)
     return len(batches)

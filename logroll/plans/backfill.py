@@ -8,15 +8,18 @@ reruns are idempotent.
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logroll.functions.timekeys import day_key
 from logroll.operators import decode
 from logroll.operators.rollup import service_rollup
 from logroll.plans.logs import ROLLUP_BACKFILL_SQL, raw_logs
 from logroll.session import fresh_dir
-from logroll.sources.metric_table import read_metrics, write_metrics
+from logroll.sources.metric_table import PARTITION_COLUMN, read_metrics, write_metrics
 
 
 def backfill(spark: SparkSession, base: str, metrics_path: str, quarantine_path: str) -> None:
@@ -49,11 +52,16 @@ def rollup_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def overwrite_day(spark: SparkSession, base: str, metrics_path: str, day: str) -> None:
-    """Recompute request day ``day`` (yyyyMMdd) and replace only that partition."""
-    if not (len(day) == 8 and day.isdigit()):
+    """Recompute request day ``day`` (yyyyMMdd) and replace only that partition, also if the day is empty now.
+
+    Copies of a record are equal, so other days are left out before copies are dropped and
+    only the day's records are shuffled.
+    """
+    if not re.fullmatch("[0-9]{8}", day):
         raise ValueError(f"day must be yyyyMMdd text, got {day!r}")
-    metrics = service_rollup(decode.decode_logs(raw_logs(spark, base)))
-    write_metrics(metrics.filter(F.col("tableDate") == day), metrics_path)
+    messages = decode.accepted(decode.classify_log_records(raw_logs(spark, base))).filter(day_key("requestTime") == day)
+    metrics = service_rollup(decode.distinct_records(messages))
+    metrics.drop(PARTITION_COLUMN).write.mode("overwrite").parquet(f"{metrics_path}/{PARTITION_COLUMN}={day}")
 
 
 def rollup_day_overwrite(spark: SparkSession, base: str, day: str = "20260315") -> DataFrame:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from logroll.sources.tables import LOG_TABLES, SHARED_TABLES, read_table
 
-IDENTIFIER = r"^[A-Za-z_][A-Za-z0-9_]*$"
+IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*"
 AVAILABLE_TABLES = LOG_TABLES + SHARED_TABLES
 
 
 def check_identifier(name: str) -> str:
     """Return ``name`` if it is a plain ASCII identifier, else raise."""
-    if name is None or not re.match(IDENTIFIER, name):
+    if name is None or not re.fullmatch(IDENTIFIER, name):
         raise ValueError(f"table name {name!r} is not a plain identifier")
     return name
 
@@ -67,7 +67,7 @@ def catalog_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # A requested name: an ASCII identifier, optionally in one pair of backquotes,
 # with leading and trailing spaces and tabs allowed around it.
-REQUESTED_NAME = r"^[ \t]*(?:`([A-Za-z_][A-Za-z0-9_]*)`|([A-Za-z_][A-Za-z0-9_]*))[ \t]*$"
+REQUESTED_NAME = r"\A[ \t]*(?:`([A-Za-z_][A-Za-z0-9_]*)`|([A-Za-z_][A-Za-z0-9_]*))[ \t]*\z"
 
 
 def classify_requests(requests: DataFrame, available: tuple[str, ...] = AVAILABLE_TABLES) -> DataFrame:

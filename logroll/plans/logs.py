@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logroll.functions.status import StatusClass, count_status, register_sql_functions
-from logroll.functions.timekeys import day_key, epoch_bucket, minute_start, window_end, window_start
+from logroll.functions.timekeys import DAY_KEY_SQL, day_key, epoch_bucket, minute_start, window_end, window_start
 from logroll.operators import decode, lateness
 from logroll.operators.rollup import service_rollup
 from logroll.schemas import METRIC_SCHEMA, conform
-from logroll.session import use_utc
+from logroll.session import fresh_dir, use_utc
+from logroll.sources.metric_table import read_metrics, write_metrics
 from logroll.sources.tables import read_table, spread
 
 ENDPOINT = ("serverAppId", "serverInterface", "serverMethod")
@@ -34,7 +35,7 @@ def topic_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_logs(spark: SparkSession, base: str) -> DataFrame:
-    """The raw topic records, spread over all cores for the JSON parse."""
+    """The raw topic records, dealt out for the JSON parse if the session asks for it."""
     return spread(topic_table(spark, base))
 
 
@@ -351,18 +352,20 @@ def late_rows_per_window(spark: SparkSession, base: str, messages: DataFrame | N
 
 
 def rollup_sql(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
-    """The rollup as one SQL statement over a view of decoded logs, bound by position."""
+    """The rollup as one SQL statement over a view of decoded logs, inserted by position into a metric table."""
     _messages(spark, base, messages).createOrReplaceTempView("global_soa_logs")
     register_sql_functions(spark)
-    return conform(spark.sql(ROLLUP_SPARK_SQL), METRIC_SCHEMA, by_position=True)
+    sink = fresh_dir(spark, "rollup_sql")
+    write_metrics(conform(spark.sql(ROLLUP_SPARK_SQL), METRIC_SCHEMA, by_position=True), sink)
+    return read_metrics(spark, sink)
 
 
 # The rollup in Spark SQL.  The request minute is grouped under its own name
 # (``request_minute``): grouping by ``requestTime`` would bind the raw column.
-ROLLUP_SPARK_SQL = """
+ROLLUP_SPARK_SQL = f"""
 SELECT window.end AS window_end,
        request_minute,
-       date_format(cast(convert_timezone('UTC', timestamp_millis(requestTime)) AS date), 'yyyyMMdd'),
+       {DAY_KEY_SQL},
        log_type, serverAppId, serverInterface, serverMethod, logSide,
        max(requestLegnth), sum(requestLegnth),
        max(responseLength), sum(responseLength),
@@ -375,7 +378,7 @@ SELECT window.end AS window_end,
        count_if(status_is(status, 'STATUS_5XX'))
 FROM (SELECT *, requestTime - requestTime % 60000 AS request_minute FROM global_soa_logs)
 GROUP BY window(rowtime, '60 seconds'), request_minute,
-         date_format(cast(convert_timezone('UTC', timestamp_millis(requestTime)) AS date), 'yyyyMMdd'),
+         {DAY_KEY_SQL},
          log_type, serverAppId, serverInterface, serverMethod, logSide
 """
 

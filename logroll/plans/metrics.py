@@ -47,14 +47,14 @@ def metric_upsert(spark: SparkSession, base: str, batch_hours: int = 1) -> DataF
     return read_merged(spark, target)
 
 
-def traffic_forecast(spark: SparkSession, base: str, horizon: int = 60, history: int = 240) -> DataFrame:
+def traffic_forecast(spark: SparkSession, base: str, horizon: int = 60) -> DataFrame:
     """Per application, forecast requests per minute for the next ``horizon`` minutes.
 
     Built on the merged per-minute metrics (collector copies once); see
     ``operators.forecast`` for the model.
     """
     volume = forecasting.per_minute_volume(rollup_merge(spark, base))
-    return forecasting.forecast(forecasting.fit(volume, history), horizon)
+    return forecasting.forecast(forecasting.fit(volume), horizon)
 
 
 def collector_emit_lag(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +92,13 @@ def encode_metric_messages(metrics: DataFrame, partitions: int = 1) -> DataFrame
 
 
 def metric_encode(spark: SparkSession, base: str, partitions: int = 1) -> DataFrame:
-    """The backfilled metric rows of the log topic encoded as metrics-topic messages."""
-    return encode_metric_messages(rollup_backfill_frame(spark, base), partitions)
+    """The backfilled metric rows of the log topic, encoded and written as metrics-topic messages.
+
+    Here they go to files; ``streaming.sinks.send_to_kafka`` sends the same rows to the topic.
+    """
+    out = fresh_dir(spark, "metric_messages")
+    encode_metric_messages(rollup_backfill_frame(spark, base), partitions).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def decode_metric_messages(messages: DataFrame, value: str = "value") -> DataFrame:

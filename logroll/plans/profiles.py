@@ -17,20 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logroll.operators.jsoncols import one_object, parsed_alone
 from logroll.schemas import JSON_DATE_PATTERN, PROFILE_SCHEMA
-from logroll.session import use_utc
+from logroll.session import fresh_dir, use_utc
 from logroll.sources.tables import read_table, spread
 
-_CORRUPT = "_corrupt_record"
 _P = "_profile"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _READ_SCHEMA = T.StructType(
     [T.StructField(f.name, T.VariantType()) for f in PROFILE_SCHEMA.fields if f.name not in ("tags", "attrs")]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
-_COLLECTIONS_SCHEMA = T.StructType(
-    [f for f in PROFILE_SCHEMA.fields if f.name in ("tags", "attrs")] + [T.StructField(_CORRUPT, T.StringType())]
 )
+_COLLECTIONS_SCHEMA = T.StructType([T.StructField("tags", T.VariantType()), T.StructField("attrs", T.VariantType())])
+
 REASON = "decode_error"
 
 
@@ -50,24 +48,20 @@ def _text(name: str) -> Column:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add the decoded profile columns and ``decode_error`` (NULL unless the body is rejected)."""
     has_object = (F.col("http_code") == 200) & F.col("body").isNotNull() & (F.col("body") != "")
-    parsed = responses.withColumn(
-        _P,
-        F.when(
-            has_object,
-            F.from_json("body", _READ_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}),
-        ),
-    )
+    text = F.when(has_object, F.col("body"))
+    parsed = responses.select("*", F.explode(F.array(parsed_alone(text, _READ_SCHEMA))).alias(_P))
+    parsed = parsed.withColumn(_P, one_object(F.col(_P)))
     id_kind = _kind("id")
     id_value = (
         F.when(id_kind == "BIGINT", F.try_variant_get(F.col(_P).getField("id"), "$", "bigint"))
-        .when((id_kind == "STRING") & _text("id").rlike("^[0-9]+$"), _text("id").try_cast("bigint"))
+        .when((id_kind == "STRING") & _text("id").rlike(r"\A[0-9]+\z"), _text("id").try_cast("bigint"))
     )
     dates = {
         name: F.when(_text(name).rlike(DATE_TEXT), F.try_to_timestamp(_text(name), F.lit(JSON_DATE_PATTERN)))
         for name in ("createdAt", "lastLogin")
     }
     problem = (
-        F.when(F.col(_P).isNull() | F.col(_P).getField(_CORRUPT).isNotNull(), F.lit("not one well-formed JSON object"))
+        F.when(F.col(_P).isNull(), F.lit("not one well-formed JSON object"))
         .when(~_absent_or_null("id") & id_value.isNull(), F.lit("id is not an integer"))
         .when(~_absent_or_null("userName") & (_kind("userName") != "STRING"), F.lit("userName is not a string"))
         .when(~_absent_or_null("password") & (_kind("password") != "STRING"), F.lit("password is not a string"))
@@ -91,7 +85,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
-    """The fetched responses, spread over all cores for the JSON parse."""
+    """The fetched responses, dealt out for the JSON parse if the session asks for it."""
     use_utc(spark)
     return spread(read_table(spark, base, "api_responses"))
 
@@ -119,15 +113,18 @@ def api_decode_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def api_decode_collections(spark: SparkSession, base: str) -> DataFrame:
-    """The ``tags`` list and ``attrs`` map of every 200 fetch with one well-formed JSON object."""
+    """The ``tags`` list and ``attrs`` map of every 200 fetch with one well-formed JSON object.
+
+    A key of another JSON type than its column gives NULL there and leaves the other one alone.
+    """
     r = responses(spark, base).filter((F.col("http_code") == 200) & F.col("body").isNotNull() & (F.col("body") != ""))
-    parsed = r.select(
+    parsed = r.select("resp_id", F.explode(F.array(parsed_alone("body", _COLLECTIONS_SCHEMA))).alias("c"))
+    parsed = parsed.select("resp_id", one_object(F.col("c")).alias("c")).filter("c is not null")
+    return parsed.select(
         "resp_id",
-        F.from_json("body", _COLLECTIONS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}).alias("c"),
-        F.col("body").rlike(r"^\s*\{").alias("is_object"),
+        F.try_variant_get("c.tags", "$", "array<string>").alias("tags"),
+        F.try_variant_get("c.attrs", "$", "map<string,string>").alias("attrs"),
     )
-    well_formed = F.col("c").isNotNull() & F.col(f"c.{_CORRUPT}").isNull() & F.col("is_object")
-    return parsed.filter(well_formed).select("resp_id", "c.tags", "c.attrs")
 
 
 def latest_profiles(fetches: DataFrame) -> DataFrame:
@@ -154,11 +151,17 @@ def merge_profiles(current: DataFrame | None, fetches: DataFrame) -> DataFrame:
     return latest_profiles(union)
 
 
-def user_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The latest successfully fetched profile per user."""
+def user_profile_upsert(spark: SparkSession, base: str, current: str | None = None) -> DataFrame:
+    """Merge the fetched profiles into the profile table at ``current`` (none: an empty one).
+
+    The merged table, one row per user, is written as a new version and returned; the old one stays
+    readable until its readers move on.
+    """
     c = classify_responses(responses(spark, base))
     decoded = c.filter(F.col(REASON).isNull() & F.col("id").isNotNull())
-    return merge_profiles(None, decoded)
+    table = fresh_dir(spark, "profiles")
+    merge_profiles(spark.read.parquet(current) if current else None, decoded).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def api_fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:

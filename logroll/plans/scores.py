@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logroll.operators import scoring
+from logroll.session import fresh_dir
 from logroll.sources.tables import read_table
 from logroll.sources.textfiles import read_lines
 
@@ -51,8 +52,15 @@ def player_season_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
-    """The three players with the most accepted season lines, as ranked labels."""
-    return scoring.leaderboard(score_parse(spark, base), k)
+    """The three players with the most accepted season lines, as ranked labels.
+
+    The labels are printed, and the lines that do not parse go to a quarantine table.
+    """
+    classified = classified_lines(spark, base)
+    scoring.rejected_scores(classified, KEYS).write.parquet(fresh_dir(spark, "score_rejects"))
+    board = scoring.leaderboard(scoring.accepted_scores(classified, KEYS), k)
+    print_leaderboard(board)
+    return board
 
 
 def print_leaderboard(board: DataFrame) -> list[str]:

@@ -48,18 +48,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly split input over all cores before CPU-heavy per-row work.
+SCAN_PARTITIONS = "spark.logroll.scanPartitions"
 
-    A large input already arrives in many more splits than there are cores and
-    is returned unchanged (no shuffle).  Only an input with fewer splits than the
-    session's parallelism (a few large files, each one row group) is dealt out
-    round-robin, which costs a shuffle of that small input.
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows out to ``partitions`` tasks before CPU-heavy work, if the caller asks for it.
+
+    Without a number, or the session setting ``spark.logroll.scanPartitions``, the scan's
+    own splits stay and nothing is shuffled.  It helps where a few large files have one row group each.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    partitions = partitions or int(df.sparkSession.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

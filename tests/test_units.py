@@ -179,6 +179,8 @@ def test_watermark_step_script(spark):
     os.makedirs(f"{folder}/in")
     stream = log_topic_from_files(spark, f"{folder}/in")
     out = f"{folder}/out"
+    late = jobs.LateRows()
+    spark.streams.addListener(late)
     query = jobs.start_window_counts(stream, out, f"{folder}/ckpt", trigger=jobs.Trigger(available_now=False, interval="0 seconds"))
     steps = [[10000, 59999, 60000], [61999], [5000], [62000], [30000], [None], [200000]]
     emitted = []
@@ -195,9 +197,10 @@ def test_watermark_step_script(spark):
             query.processAllAvailable()
             got = spark.read.parquet(out).collect() if os.path.exists(out) else []
             emitted.append(sorted((int((r.window_end.replace(tzinfo=dt.timezone.utc) - base).total_seconds() * 1000), r.messages) for r in got))
-        dropped = jobs.rows_dropped_as_late(query)
     finally:
         query.stop()
+    dropped = late.dropped(query)
+    spark.streams.removeListener(late)
     assert emitted[2] == []
     assert emitted[3] == [(60000, 3)]
     assert emitted[6] == [(60000, 3), (120000, 3)]
@@ -205,7 +208,7 @@ def test_watermark_step_script(spark):
 
 
 SCORE_LINES = [
-    ("17-18,詹姆斯-哈登,72,72,35.4,8.8,1.8,0.7,30.4", True),
+    ("21-22,王-小明,10,9,20.5,3.0,1.0,0.5,12.25", True),
     ("17-18,A,72,72,35.4,8.8,1.8,0.7,30,extra", True),
     (",B,1,1,1,1,1,1,1", True),
     ('18-19,C"x,1,1,1,1,1,1,1', True),
@@ -240,11 +243,11 @@ def test_score_line_rules(spark):
 
 
 def test_leaderboard_ties_and_labels(spark):
-    counts = [("迈克尔-乔丹", 10), ("凯文-杜兰特", 4), ("阿伦-艾弗森", 4)] + [(f"P{i}", 2) for i in range(4)] + [(f"Q{i}", 1) for i in range(11)]
+    counts = [("李-一", 7), ("Zoë", 5), ("Abe", 5)] + [(f"P{i}", 2) for i in range(4)] + [(f"Q{i}", 1) for i in range(11)]
     rows = [Row(player=p, season=f"{i:02d}-{i + 1:02d}") for p, n in counts for i in range(n)]
     board = scoring.leaderboard(spark.createDataFrame(rows)).orderBy("rank").collect()
-    assert [(r["rank"], r.player, r.num) for r in board] == [(1, "迈克尔-乔丹", 10), (2, "凯文-杜兰特", 4), (3, "阿伦-艾弗森", 4)]
-    assert board[0].label == "迈克尔-乔丹:10"
+    assert [(r["rank"], r.player, r.num) for r in board] == [(1, "李-一", 7), (2, "Abe", 5), (3, "Zoë", 5)]
+    assert board[0].label == "李-一:7"
     four = scoring.leaderboard(spark.createDataFrame(rows), k=4).orderBy("rank").collect()
     assert four[3].player == "P0"
 
@@ -304,21 +307,41 @@ def test_upsert_is_idempotent_and_batch_independent(spark, sf0001):
     assert got == want
 
 
-def test_day_overwrite_replaces_only_that_day(spark, sf0001):
+def test_day_overwrite_corrects_that_day_only(spark, sf0001):
     from logroll.plans.backfill import backfill, overwrite_day
-    from logroll.sources.metric_table import read_metrics
+    from logroll.sources.metric_table import read_metrics, write_metrics
 
     out = tempfile.mkdtemp(prefix="days-")
     backfill(spark, sf0001, f"{out}/m", f"{out}/q")
-    before = sorted(map(tuple, read_metrics(spark, f"{out}/m").collect()), key=repr)
-    overwrite_day(spark, sf0001, f"{out}/m", "20260315")
-    overwrite_day(spark, sf0001, f"{out}/m", "20260315")
-    after = sorted(map(tuple, read_metrics(spark, f"{out}/m").collect()), key=repr)
-    assert after == before
+    rows = lambda: sorted(map(tuple, read_metrics(spark, f"{out}/m").collect()), key=repr)
+    before = rows()
+    # Wrong rows in the day, in another one, and in a day that the topic has no record of.
+    wrong = read_metrics(spark, f"{out}/m").filter("tableDate = '20260315'").limit(3).withColumn("count", F.lit(-1).cast("bigint"))
+    days = ("20260315", "20260314", "20300101")
+    for day in days:
+        write_metrics(wrong.withColumn("tableDate", F.lit(day)), f"{out}/m", mode="append")
+    for day in ("20260315", "20300101", "20260315"):
+        overwrite_day(spark, sf0001, f"{out}/m", day)
+    after = rows()
+    assert [r for r in after if r[2] != "20260314"] == [r for r in before if r[2] != "20260314"]
+    assert len(after) == len(before) + 3
     with pytest.raises(ValueError):
         overwrite_day(spark, sf0001, f"{out}/m", "2026-03-15")
 
 
+def test_upsert_survives_a_lost_merged_hour(spark, sf0001):
+    """The replayed batch rebuilds what a crash between deleting and writing an hour has lost."""
+    rows = spark.read.parquet(os.path.join(sf0001, "minute_metrics.parquet"))
+    target = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    first, second = rows.randomSplit([0.5, 0.5], seed=4)
+    apply_metric_batch(first, target)
+    apply_metric_batch(second, target)
+    spark.read.parquet(f"{target}/merged").limit(0).write.mode("overwrite").parquet(f"{target}/merged")
+    apply_metric_batch(second, target)
+    apply_metric_batch(first, target)
+    assert sorted(map(tuple, read_merged(spark, target).collect()), key=repr) == sorted(map(tuple, merge_metrics(rows).collect()), key=repr)
+
+
 def test_profile_merge_keeps_latest(spark):
     def t(hour):
         return dt.datetime(2026, 3, 15, hour)
