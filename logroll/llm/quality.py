@@ -120,20 +120,22 @@ def fit(x: np.ndarray, owner: np.ndarray, labels: np.ndarray, hidden: int = 24,
     return model
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", sample: int = 6000) -> AttentionModel:
-    """Learn from texts labelled 0 or 1, by at most about ``sample`` random rows of them.
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 6000) -> AttentionModel:
+    """Learn from texts labelled 0 or 1, by at most about ``sample`` random rows of ``labels``.
 
-    Rows with a null text or label teach nothing; without any row every text scores one half.
-    The driver receives passage features, not texts.
+    Rows with a null key, text or label teach nothing; without any row every text scores one half.
+    The chosen labels, at most twice ``sample``, go to the texts, so no text is shuffled, and
+    the driver receives passage features only.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label is not null")
-    share = sample / max(rows.count(), 1)
+    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label is not null")
+    share = sample / max(known.count(), 1)
+    chosen = (known.where(F.rand(seed=3) < share) if share < 1 else known).limit(2 * sample)
 
     def make():
         return lambda texts: [encode([t])[0].astype(np.float16).tobytes() for t in texts]
 
-    chosen = (rows.where(F.rand(seed=3) < share) if share < 1 else rows).limit(2 * sample)
-    bags = chosen.select("label", text_udf("binary", make)(F.col("text")).alias("x")).collect()
+    taught = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(F.broadcast(chosen), "key").limit(2 * sample)
+    bags = taught.select("label", text_udf("binary", make)(F.col("text")).alias("x")).collect()
     parts = [np.frombuffer(r["x"], np.float16).reshape(-1, FEATURES) for r in bags]
     x = np.concatenate(parts).astype(np.float32) if parts else np.zeros((0, FEATURES), np.float32)
     return fit(x, np.repeat(np.arange(len(parts)), [len(b) for b in parts]), np.array([r["label"] for r in bags], np.float32))
@@ -152,7 +154,7 @@ def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """The quality score of every document, with a fifth of them held out of training."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"))
+    model = learn_quality(docs, labels.where(fold("doc_id", 5) != 0))
     return score_quality(docs, model).select(
         "doc_id",
         F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"),
