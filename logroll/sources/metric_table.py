@@ -24,6 +24,11 @@ def write_metrics(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def replace_day(df: DataFrame, path: str, day: str) -> None:
+    """Make ``df`` the whole content of one day's partition, also when it has no rows."""
+    df.drop(PARTITION_COLUMN).write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={day}")
+
+
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Read the metric table back in sink column order."""
     return spark.read.schema(METRIC_SCHEMA).parquet(path).select(*METRIC_SCHEMA.names)

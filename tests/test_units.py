@@ -510,3 +510,16 @@ def test_row_count_with_a_filter(spark, sf0001):
     nation = spark.read.parquet(os.path.join(sf0001, "nation.parquet"))
     got = count_rows(spark, sf0001, "nation", where=F.col("n_regionkey") == 1).collect()[0].row_count
     assert got == nation.filter("n_regionkey = 1").count()
+
+
+def test_daily_totals_rebuild_one_day_alone(spark, sf0001):
+    from logroll.plans.backfill import backfill, write_daily
+
+    out = tempfile.mkdtemp(prefix="daily-")
+    backfill(spark, sf0001, f"{out}/m", f"{out}/q")
+    write_daily(spark, f"{out}/m", f"{out}/d")
+    rows = lambda: sorted(map(tuple, spark.read.parquet(f"{out}/d").collect()), key=repr)
+    before = rows()
+    write_daily(spark, f"{out}/m", f"{out}/d", "20260315")
+    write_daily(spark, f"{out}/m", f"{out}/d", "20300101")
+    assert rows() == before and before
