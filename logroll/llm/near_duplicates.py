@@ -113,10 +113,27 @@ def overlap(one: str, other: str) -> float:
     return float(shared / max(counts.sum() - shared, 1))
 
 
-def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """Pair each member of a bucket with the bucket's least and greatest member."""
-    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return members.join(ends, "bucket")
+def _led(members: DataFrame) -> DataFrame:
+    """Give each member of a bucket four leaders: its least and greatest member and two that each bucket draws anew."""
+    draw = F.xxhash64("node", "bucket")
+    leaders = members.groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", draw).alias("drawn"), F.max_by("node", draw).alias("drawn_too")
+    )
+    return members.join(leaders.where("low < high"), "bucket")
+
+
+def _pairs(led: DataFrame, *leaders: str) -> DataFrame:
+    """Distinct pairs ``a < b`` of members and these leaders."""
+    both = led.select("node", F.explode(F.array(*leaders)).alias("other")).where("node != other")
+    return both.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs that lie in two groups, with the groups' roots."""
+    of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    known = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    known = known.select("a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root"))
+    return known.where("a_root != b_root")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
@@ -142,8 +159,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     document, whose versions belong together.  Rows without an id take no part.
 
     Copies collapse first.  In each bucket of equal bands the members are compared with two leaders,
-    never with each other, so a group of any size costs linear work.  Members that fail there meet again in
-    finer buckets, made of two bands, where unlike texts no longer fall together.
+    never with each other, so a group of any size costs linear work.  Members that fail there are compared with
+    drawn leaders, which differ from bucket to bucket, and meet again in finer buckets, made of two
+    bands, where unlike texts no longer fall together.  Only pairs of different groups are compared then.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).where("node is not null")
@@ -153,28 +171,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = described.select("node", "key").join(first.select("key", "first"), "key").select("node", "first").distinct()
 
     members = first.select(F.col("first").alias("node"), F.explode("bands").alias("bucket"))
-    led = _pairs_with_leaders(members).checkpoint()
-    to_pairs = lambda led: (
-        led.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    )
-    pairs = _confirmed(to_pairs(led), source, similar).checkpoint()
+    led = _led(members).checkpoint()
+    pairs = _confirmed(_pairs(led, "low", "high"), source, similar).checkpoint()
+    versions = copies.groupBy("node").agg(F.count("*").alias("n"), F.collect_set("first").alias("firsts")).where("n > 1")
+    versions = versions.select(F.col("node").alias("a"), F.explode("firsts").alias("b"))
+    roots = connected_groups(pairs.where("linked").select("a", "b").unionByName(versions))
 
-    failed = pairs.where("not linked")
-    failed = failed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    failed = pairs.where("not linked").select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bands = first.join(failed, first["first"] == failed["node"], "left_semi").select(F.col("first").alias("node"), F.posexplode("bands").alias("i", "x"), "bands")
     finer = bands.select("node", F.explode(F.transform(F.slice("bands", F.col("i") + 2, BANDS), lambda y: F.xxhash64("x", y))).alias("bucket"))
-    again = _pairs_with_leaders(finer)
-    more = _confirmed(to_pairs(again).join(pairs, ["a", "b"], "left_anti"), source, similar)
-
-    links = pairs.where("linked").unionByName(more.where("linked")).select("a", "b")
-    versions = copies.groupBy("node").agg(F.count("*").alias("n"), F.collect_set("first").alias("firsts")).where("n > 1")
-    links = links.unionByName(versions.select(F.col("node").alias("a"), F.explode("firsts").alias("b")))
-    roots = connected_groups(links)
+    again = _pairs(led.join(failed, "node", "left_semi"), "drawn", "drawn_too").unionByName(_pairs(_led(finer), "low", "high", "drawn", "drawn_too"))
+    apart = _across(again.distinct().join(pairs, ["a", "b"], "left_anti"), roots).checkpoint()
+    more = _confirmed(apart.select("a", "b"), source, similar).where("linked")
+    # Groups that a late link ties together become one.
+    joined = connected_groups(apart.join(more, ["a", "b"]).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
     return (
         copies.groupBy("node").agg(F.min("first").alias("first"))
         .join(roots.select(F.col("node").alias("first"), "root"), "first", "left")
-        .select(F.col("node").alias("doc_id"), F.coalesce("root", "first").alias("class_id"))
+        .select(F.col("node").alias("doc_id"), F.coalesce("root", "first").alias("group"))
+        .join(joined.select(F.col("node").alias("group"), F.col("root").alias("wider")), "group", "left")
+        .select("doc_id", F.coalesce("wider", "group").alias("class_id"))
     )
 
 
