@@ -48,7 +48,7 @@ def digits_of(text: str) -> str:
 
 def is_ip(text: str) -> bool:
     parts = text.split(".")
-    return len(parts) == 4 and all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+    return len(parts) == 4 and all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts)
 
 
 def _emails(text: str):
