@@ -52,6 +52,22 @@ def test_groups_match_brute_force(spark):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+def test_drifting_copies_stay_together(spark):
+    """In each chain every text changes two words of the one before; the ends have little in common."""
+    rng, texts = random.Random(4), []
+    for _ in range(6):
+        text = [f"w{rng.randrange(3000)}" for _ in range(200)]
+        for _ in range(20):
+            texts.append(" ".join(text))
+            for _ in range(2):
+                text[rng.randrange(200)] = f"w{rng.randrange(3000)}"
+    ids = rng.sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    chains = [ids[i : i + 20] for i in range(0, len(ids), 20)]
+    assert all({got[i] for i in chain} == {min(chain)} for chain in chains)
+
+
 def test_groups_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "!"), (4, "?"), (5, "One two."), (6, "one TWO"), (6, "one TWO"), (7, "other words here"), (5, "other words here"), (None, "one two")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit(1)).withColumn("key", F.lit(2))
