@@ -94,6 +94,19 @@ def player_counts(accepted: DataFrame) -> DataFrame:
     return counts.select("player", "num", F.format_string("%s:%d", "player", "num").alias("label"))
 
 
+def career_averages(accepted: DataFrame) -> DataFrame:
+    """Seasons, games and per-game averages of each player, weighted by the games of every line.
+
+    Lines whose games are no whole 32-bit number count in nothing, and equal lines count once, whatever
+    file they stand in.  A player without any game has NULL averages.
+    """
+    lines = accepted.select(*SCORE_SCHEMA.names).distinct()
+    games = F.when(F.col("play_num").rlike(r"\A[0-9]+\z"), F.col("play_num").try_cast("int"))
+    played = lines.withColumn("n", games).where("n is not null")
+    averages = [F.try_divide(F.sum(F.col(c) * F.col("n")), F.sum("n")).alias(f"avg_{c}") for c in DECIMAL_FIELDS]
+    return played.groupBy("player").agg(F.count_distinct("season").alias("seasons"), F.sum("n").alias("games"), *averages)
+
+
 def leaderboard(accepted: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` players with the most accepted lines; ties by player text ascending.
 

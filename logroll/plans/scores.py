@@ -51,6 +51,11 @@ def player_season_counts(spark: SparkSession, base: str) -> DataFrame:
     return scoring.player_counts(score_parse(spark, base))
 
 
+def player_career_averages(spark: SparkSession, base: str) -> DataFrame:
+    """Seasons, games and per-game averages over each player's career."""
+    return scoring.career_averages(score_parse(spark, base))
+
+
 def leaderboard(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The three players with the most accepted season lines, as ranked labels.
 
@@ -125,6 +130,19 @@ PLAYER_SEASON_COUNTS_SQL = SCORE_LINES_SQL + """
 SELECT player, count(*) AS num, player || ':' || count(*) AS label FROM parsed GROUP BY player
 """
 
+PLAYER_CAREER_AVERAGES_SQL = SCORE_LINES_SQL + """
+, lines AS (SELECT DISTINCT * EXCLUDE (src_file, line_no) FROM parsed),
+played AS (
+  SELECT *, try_cast(play_num AS INTEGER) AS n FROM lines
+  WHERE regexp_full_match(play_num, '[0-9]+') AND try_cast(play_num AS INTEGER) IS NOT NULL
+)
+SELECT player, count(DISTINCT season) AS seasons, CAST(sum(n) AS BIGINT) AS games,
+       sum(time * n) / nullif(sum(n), 0) AS avg_time, sum(assists * n) / nullif(sum(n), 0) AS avg_assists,
+       sum(steals * n) / nullif(sum(n), 0) AS avg_steals, sum(blocks * n) / nullif(sum(n), 0) AS avg_blocks,
+       sum(scores * n) / nullif(sum(n), 0) AS avg_scores
+FROM played GROUP BY player
+"""
+
 LEADERBOARD_SQL = SCORE_LINES_SQL + """
 , counts AS (SELECT player, count(*) AS num FROM parsed GROUP BY player)
 SELECT CAST(row_number() OVER (ORDER BY num DESC, player ASC NULLS FIRST) AS INTEGER) AS rank,

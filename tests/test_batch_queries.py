@@ -17,6 +17,7 @@ CASES = {
     "score_parse": (scores.score_parse, scores.SCORE_PARSE_SQL, ()),
     "score_rejects": (scores.score_rejects, scores.SCORE_REJECTS_SQL, ("reason",)),
     "player_season_counts": (scores.player_season_counts, scores.PLAYER_SEASON_COUNTS_SQL, ()),
+    "player_career_averages": (scores.player_career_averages, scores.PLAYER_CAREER_AVERAGES_SQL, ()),
     "leaderboard": (scores.leaderboard, scores.LEADERBOARD_SQL, ()),
     "score_file_summary": (scores.score_file_summary, scores.SCORE_FILE_SUMMARY_SQL, ()),
     "table_row_count": (counts.table_row_count, counts.TABLE_ROW_COUNT_SQL, ()),
@@ -37,7 +38,7 @@ def test_matches_duckdb(spark, sf001, name):
     assert assert_same(job(spark, sf001), sql, sf001, ignore=ignore) > 0
 
 
-@pytest.mark.parametrize("name", ["rollup_merge", "score_parse", "score_rejects", "api_decode", "count_request_rejects"])
+@pytest.mark.parametrize("name", ["rollup_merge", "score_parse", "score_rejects", "player_career_averages", "api_decode", "count_request_rejects"])
 def test_odd_rows_match_duckdb(spark, odd, name):
     job, sql, ignore = CASES[name]
     assert_same(job(spark, odd), sql, odd, ignore=ignore)
