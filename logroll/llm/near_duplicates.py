@@ -4,8 +4,9 @@ A document is the multiset of its runs of five words.  Its signature follows the
 BagMinHash idea: every shingle owns Poisson processes over its discretised weight
 (its count), every point of a process falls on a random signature component, and each
 component keeps its earliest point.  Two signatures agree in a component with the
-probability of the weighted Jaccard similarity.  Bands of components propose pairs,
-which the multiset overlap of the texts then confirms.
+probability of the weighted Jaccard similarity.  Bands of components put like texts into
+buckets.  Where a bucket also holds unlike texts, a prefix filter on the rarest shingles finds every
+pair that can be similar.  The multiset overlap of the texts confirms each pair.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from logroll.sources.tables import read_table
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 24, 6
+# Places in the table of shingle frequencies, and texts drawn to fill it.
+PLACES, DRAWN = 2**20, 10_000
+# Texts that share a shingle meet in blocks of about this many from either side.
+BLOCK = 1000
 
 
 def shingles(texts: list, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -113,27 +118,71 @@ def overlap(one: str, other: str) -> float:
     return float(shared / max(counts.sum() - shared, 1))
 
 
-def _led(members: DataFrame) -> DataFrame:
-    """Give each member of a bucket four leaders: its least and greatest member and two that each bucket draws anew."""
-    draw = F.xxhash64("node", "bucket")
-    leaders = members.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.min_by("node", draw).alias("drawn"), F.max_by("node", draw).alias("drawn_too")
-    )
-    return members.join(leaders.where("low < high"), "bucket")
+def _tokens(texts: list) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in which the first, second and later occurrences of a shingle differ, and the text of each.
+
+    The sets of these hashes overlap as the multisets of shingles do.
+    """
+    hashes, owner, counts = weighted(*shingles(texts))
+    take = np.repeat(np.arange(len(hashes)), counts)
+    nth = np.arange(len(take)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(hashes[take] + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), owner[take]
+
+
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often the tokens of each place occur in the texts.
 
+    They only order the tokens: a rough count costs time, never a pair.
+    """
+
+    def places(rows: list) -> list:
+        tokens, owner = _tokens(rows)
+        return np.split((tokens % np.uint64(PLACES)).astype(np.int32), np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])
+
+    found = texts.select(F.explode(text_udf("array<int>", lambda: places)(F.col("text"))).alias("place")).groupBy("place").count().where("count > 1").toArrow()
+    often = np.zeros(PLACES, np.int32)
+    often[found["place"].to_numpy()] = found["count"].to_numpy()
+    return often
 
-def _pairs(led: DataFrame, *leaders: str) -> DataFrame:
-    """Distinct pairs ``a < b`` of members and these leaders."""
-    both = led.select("node", F.explode(F.array(*leaders)).alias("other")).where("node != other")
-    return both.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
+def prefixes(texts: list, often: np.ndarray, similar: float) -> list[dict]:
+    """The number of tokens of each text and its rarest ones, of which any similar text shares at least one."""
+    tokens, owner = _tokens(texts)
+    tokens = tokens[np.lexsort((tokens, often[tokens % np.uint64(PLACES)], owner))].view(np.int64)
+    sizes = np.bincount(owner, minlength=len(texts))
+    lengths = np.where(sizes > 0, sizes - np.ceil(similar * sizes - 1e-6).astype(np.int64) + 1, 0)
+    return [{"size": n, "tokens": tokens[at : at + k]} for n, at, k in zip(sizes, np.cumsum(sizes) - sizes, np.minimum(lengths, sizes), strict=True)]
 
-def _across(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs that lie in two groups, with the groups' roots."""
-    of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    known = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    known = known.select("a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root"))
-    return known.where("a_root != b_root")
+
+def _sharing(texts: DataFrame, often: np.ndarray, similar: float) -> DataFrame:
+    """All pairs ``a < b`` of different groups that can be similar, with the groups' roots.
+
+    ``texts`` has the columns ``node, root, text``.  A pair at ``similar`` or more has its first common token, in the
+    order of frequency, early in both texts, and earlier still in the shorter one.  Members of the largest group
+    under a token meet the other groups only, not each other, and the texts of a frequent token are dealt into blocks.
+    """
+    both = similar / (1 + similar)
+    found = texts.select("node", "root", text_udf("struct<size: int, tokens: array<bigint>>", lambda: lambda rows: prefixes(rows, often, similar))(F.col("text")).alias("p"))
+    rows = found.select("node", "root", F.col("p.size").alias("size"), F.posexplode("p.tokens").alias("at", "token"))
+    rows = rows.withColumn("early", F.expr(f"size - at >= {2 * both} * size - 1e-6")).checkpoint()
+    groups = rows.groupBy("token", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early"))
+    lists = groups.groupBy("token").agg(F.sum("n").alias("n"), F.sum("early").alias("n_early"), F.max(F.struct("n", "root", "early")).alias("main"))
+    lists = lists.where("n > main.n and n_early > 0")
+    # Side 0: early members of the other groups with all; side 1: early members of the main group with the others.
+    blocks = lambda *counts: F.transform(F.array(*map(F.expr, counts)), lambda n: F.ceil(n / BLOCK).cast("int"))
+    lists = lists.select("token", F.col("main.root").alias("main"), blocks("n_early - main.early", "main.early").alias("short"), blocks("n", "n - main.n").alias("long"))
+    known = rows.join(lists, "token")
+    sided = known.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns({"short": F.expr("short[side]"), "long": F.expr("long[side]")}).where("short > 0")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("node", "root", "size", "at")]
+    one = sided.where("early and (root = main) = (side = 1)").select("token", "side", own("short").alias("i"), every("long").alias("j"), *columns("x"))
+    other = sided.where("side = 0 or root != main").select("token", "side", every("short").alias("i"), own("long").alias("j"), *columns("y"))
+    near = F.expr(f"x_root != y_root and x_size <= y_size and least(x_size - x_at, y_size - y_at) >= {both} * (x_size + y_size) - 1e-6")
+    met = one.join(other, ["token", "side", "i", "j"]).where(near)
+    ends = F.array_sort(F.array(F.struct(F.col("x_node").alias("node"), F.col("x_root").alias("root")), F.struct(F.col("y_node").alias("node"), F.col("y_root").alias("root"))))
+    met = met.select(ends.alias("e")).select(F.expr("e[0].node").alias("a"), F.expr("e[1].node").alias("b"), F.expr("e[0].root").alias("a_root"), F.expr("e[1].root").alias("b_root"))
+    return met.distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
@@ -159,9 +208,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     document, whose versions belong together.  Rows without an id take no part.
 
     Copies collapse first.  In each bucket of equal bands the members are compared with two leaders,
-    never with each other, so a group of any size costs linear work.  Members that fail there are compared with
-    drawn leaders, which differ from bucket to bucket, and meet again in finer buckets, made of two
-    bands, where unlike texts no longer fall together.  Only pairs of different groups are compared then.
+    so a group of any size costs linear work.  Where the members of a bucket then still belong to different groups,
+    every pair of them that can be similar is compared, found by the rarest shingles that it shares.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).where("node is not null")
@@ -171,17 +219,21 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     copies = described.select("node", "key").join(first.select("key", "first"), "key").select("node", "first").distinct()
 
     members = first.select(F.col("first").alias("node"), F.explode("bands").alias("bucket"))
-    led = _led(members).checkpoint()
-    pairs = _confirmed(_pairs(led, "low", "high"), source, similar).checkpoint()
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    led = members.join(leaders, "bucket").checkpoint()
+    pairs = led.select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    pairs = _confirmed(pairs, source, similar).checkpoint()
     versions = copies.groupBy("node").agg(F.count("*").alias("n"), F.collect_set("first").alias("firsts")).where("n > 1")
     versions = versions.select(F.col("node").alias("a"), F.explode("firsts").alias("b"))
     roots = connected_groups(pairs.where("linked").select("a", "b").unionByName(versions))
 
-    failed = pairs.where("not linked").select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bands = first.join(failed, first["first"] == failed["node"], "left_semi").select(F.col("first").alias("node"), F.posexplode("bands").alias("i", "x"), "bands")
-    finer = bands.select("node", F.explode(F.transform(F.slice("bands", F.col("i") + 2, BANDS), lambda y: F.xxhash64("x", y))).alias("bucket"))
-    again = _pairs(led.join(failed, "node", "left_semi"), "drawn", "drawn_too").unionByName(_pairs(_led(finer), "low", "high", "drawn", "drawn_too"))
-    apart = _across(again.distinct().join(pairs, ["a", "b"], "left_anti"), roots).checkpoint()
+    placed = led.select("node", "bucket").join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = placed.join(split, "bucket", "left_semi").select("node", "root").distinct().checkpoint()
+    drawn = unsettled.sample(min(1.0, DRAWN / max(unsettled.count(), 1)), seed=3)
+    often = _frequencies(source.join(drawn, "node"))
+    apart = _sharing(source.join(unsettled, "node"), often, similar).join(pairs, ["a", "b"], "left_anti").checkpoint()
     more = _confirmed(apart.select("a", "b"), source, similar).where("linked")
     # Groups that a late link ties together become one.
     joined = connected_groups(apart.join(more, ["a", "b"]).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))

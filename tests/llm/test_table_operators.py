@@ -68,6 +68,24 @@ def test_drifting_copies_stay_together(spark):
     assert all({got[i] for i in chain} == {min(chain)} for chain in chains)
 
 
+def test_pairs_in_a_large_family_are_found(spark):
+    """Thousands of texts share most of one template, just below the threshold; only the planted pairs are above it."""
+    rng, texts = random.Random(10), []
+    template = words(rng, 120)
+    for i in range(3000):
+        # The last words are a text's own, so two texts share 102 of 116 shingles or 0.78.
+        texts.append(template[:106] + [f"own{i}x{k}" for k in range(14)])
+    planted = rng.sample(range(3000), 120)
+    for one, other in zip(planted[::2], planted[1::2], strict=True):
+        texts[other] = texts[one][:-3] + [f"own{other}x{k}" for k in range(3)]
+    texts = [" ".join(t) for t in texts]
+    assert near_duplicates.overlap(texts[0], texts[1]) < 0.8 <= near_duplicates.overlap(texts[planted[0]], texts[planted[1]])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    want = {i: i for i in range(3000)} | {max(p): min(p) for p in zip(planted[::2], planted[1::2], strict=True)}
+    assert got == want
+
+
 def test_groups_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "!"), (4, "?"), (5, "One two."), (6, "one TWO"), (6, "one TWO"), (7, "other words here"), (5, "other words here"), (None, "one two")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit(1)).withColumn("key", F.lit(2))
