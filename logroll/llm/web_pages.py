@@ -27,6 +27,8 @@ WIDTH = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
 HIDDEN = frozenset("script style template noscript svg iframe object head".split())
 # Elements that run within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small span strong sub sup time tt u var wbr".split())
+# Elements that can stand in the head beside its title; any other one begins the body.
+HEAD_PARTS = frozenset("html base basefont bgsound link meta noframes script style template noscript".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end by themselves when another one of them begins.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
@@ -39,7 +41,7 @@ OTHER_NAMES = (
 )
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"'=/]|/(?!>)|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+))*+/>|<(script|style|template|noscript|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -79,26 +81,40 @@ def blocks(page: str | None) -> list[Block]:
             parts.append(text)
             linked += len(text) if in_link else 0
 
-    at, hidden = 0, 0
+    in_head = in_title = False
+
+    def add_shown(text: str):
+        """Text in the head, outside the title, begins the body."""
+        nonlocal in_head
+        in_head = in_head and (in_title or not text.strip())
+        if not in_head:
+            add(text)
+
+    at = 0
     for match in MARKUP.finditer(page):
-        if not hidden:
-            add(page[at : match.start()])
+        add_shown(page[at : match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
+        if in_head:
+            if tag == "title":
+                in_title = not match[2]
+            # Other end tags mean nothing in the head.
+            ends = tag in ("head", "body", "html", "br") if match[2] else tag not in HEAD_PARTS and tag not in ("head", "title")
+            if in_title or not ends:
+                continue
+            in_head = False
         if tag == "a":
             in_link = 0 if match[2] else 1
-        if tag == "br" and not hidden:
+        if tag == "br":
             parts.append(" ")
         if tag in INLINE or tag == "br":
             continue
         if tag in HIDDEN:
             end_block()
-            hidden = 0 if match[2] else 1
+            in_head = tag == "head" and not match[2]
             continue
-        if tag == "body":
-            hidden = 0
         end_block()
         if match[2]:
             place = next((i for i in range(len(open_elements) - 1, max(-1, len(open_elements) - 64), -1) if open_elements[i][0] == tag), None)
@@ -109,9 +125,8 @@ def blocks(page: str | None) -> list[Block]:
                 open_elements.pop()
             names = [part for m in NAMES.finditer(match[4]) for part in NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())]
             open_elements.append((tag, (tag, *names[:8])))
-    if not hidden:
-        add(page[at:])
-        end_block()
+    add_shown(page[at:])
+    end_block()
     return found
 
 

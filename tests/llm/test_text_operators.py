@@ -145,6 +145,14 @@ def test_blocks_of_broken_pages():
     assert len(text("<div>" * 5000 + "x")) == 1
 
 
+def test_pages_with_omitted_tags_keep_their_text():
+    text = lambda page: [b.text for b in web_pages.blocks(page)]
+    assert text('<p>a</p><svg class="x > y" width="1"/><p>b</p><svg><text>no</text></svg><p>c') == ["a", "b", "c"]
+    assert text("<p>a</p><svg/><p>b") == ["a", "b"] and text("<p>a</p><svg width=5/>no</svg><p>b") == ["a", "b"]
+    head = "<html><head><meta charset=utf-8>\n<title>no <b>no</title><style>no</style></script>\n"
+    assert text(head + "<article><p>a</p></article>") == text(head + "a") == text(head + "</head><body>a") == text(head + "<b>a</b>") == ["a"]
+
+
 def test_main_text_of_pages(spark, tmp_path):
     # Made-up pages; the article's sentences occur in the other parts as well.
     page = lambda i: f"<nav><a href=x>Home {i}</a></nav><article><h1>Title {i}</h1><p>A good sentence, number {i}.</p></article><footer>&copy; {i}</footer>"
