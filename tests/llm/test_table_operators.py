@@ -193,6 +193,18 @@ def test_pipeline_stages(spark, odd, sf0001):
         assert last.where("taken <= 0 or text rlike '@mail[0-9]'").count() == 0
 
 
+def test_language_stage_drops_unclear_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up junk and a wrong label.
+    right = docs.where("lang = 'de' and length(text) > 500").orderBy("doc_id").first()
+    odd = spark.createDataFrame([(-1, "xx", "en"), (-2, "x = y[i] + 3;", "en"), (-3, "123", "en"), (-4, right.text, "fr")], docs.schema)
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs.union(odd), sf001).collect()}
+    assert not {-1, -2, -3} & set(got) and got[-4] == "de"
+    assert len(got) >= 0.998 * docs.count()
+    unlabelled = docs.union(odd).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, sf001).count() == docs.where("text rlike '[a-zA-Z]'").count() + 3
+
+
 def test_stages_take_empty_and_extra(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("key", F.lit(1)).withColumn("row_key", F.lit(1))
     for rows in (docs.limit(0), docs.limit(20)):
