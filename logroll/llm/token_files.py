@@ -14,7 +14,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logroll.llm.texts import pieces
 from logroll.session import fresh_dir
 from logroll.sources.tables import read_table
 
 BLOCK_IDS = 1_000_000
 STRETCH = 512
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 500_000
 BLOCKS = (
     "part int, start long, ids long, docs array<struct<doc_id: long, start: long, ids: long>>, "
     "levels array<struct<chunks: binary, more: binary, counts: binary>>"
@@ -91,11 +95,13 @@ class PackedIds:
         return values
 
 
-def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, by the tokenizer with this JSON definition.
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to their ids, by the tokenizer with this JSON definition.
 
     Byte-level tokenizers never join a space with what precedes it if a letter or other sign follows, so
-    such a text is cut before these spaces and each distinct piece is encoded once, until many are known.
+    their texts are cut before these spaces and each distinct piece of the texts is encoded once.  The first pieces
+    met, ``KNOWN_PIECES`` at most, are remembered for later texts, also by the next tasks of the same Python worker.
     """
     from tokenizers import Tokenizer
 
@@ -108,15 +114,14 @@ def encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     cut = re.compile(r"(?= \S)")
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> np.ndarray:
-        pieces = [text] if whole else cut.split(text)
-        new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > KNOWN_PIECES:
-            known.clear()
-            new = list(set(pieces))
-        for piece, coded in zip(new, coder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(coded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4")
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        cuts = [[text] if whole else cut.split(text) for text in texts]
+        new = list({piece for one in cuts for piece in one if piece not in known})
+        coded = coder.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {piece: array("I", x.ids).tobytes() for piece, x in zip(new, coded, strict=True)}
+        if not whole and len(known) < KNOWN_PIECES:
+            known.update(islice(fresh.items(), KNOWN_PIECES - len(known)))
+        return [np.frombuffer(b"".join([fresh[p] if p in fresh else known[p] for p in one]), np.uint32) for one in cuts]
 
     return encode
 
@@ -133,22 +138,23 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
         coder, part, written = encoder(rules), TaskContext.get().partitionId(), 0
         named: list[dict] = []
         coded: list[np.ndarray] = []
-        size = 0
+        size, end = 0, np.array([end_id], np.uint32)
 
         def block() -> pa.RecordBatch:
             row = {"part": part, "start": written, "ids": size, "docs": named, "levels": pack(np.concatenate(coded))}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for name, value in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.append(coder(value.as_py() or ""), np.uint32(end_id))
-                named.append({"doc_id": name.as_py(), "start": size, "ids": len(ids)})
-                coded.append(ids)
-                size += len(ids)
-                if size >= BLOCK_IDS:
-                    yield block()
-                    written += size
-                    named, coded, size = [], [], 0
+            names = iter(batch.column(0).to_pylist())
+            for texts in pieces(batch.column(1).to_pylist()):
+                for ids in coder([text or "" for text in texts]):
+                    named.append({"doc_id": next(names), "start": size, "ids": len(ids) + 1})
+                    coded += [ids, end]
+                    size += len(ids) + 1
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        written += size
+                        named, coded, size = [], [], 0
         if named:
             yield block()
 

@@ -123,9 +123,10 @@ def test_pieces_encode_like_whole_texts(name):
     with open(path, encoding="utf-8") as rules:
         encode = token_files.encoder(rules.read())
     signs = [" ", "  ", "\n", "\t", "a", "Bc", "é", "'s", "'", "9", "!", "\x1c", "\x85", "　", "​", "中", "<|endoftext|>"]
-    for _ in range(3000):
-        text = "".join(rng.choices(signs, k=rng.randrange(12)))
-        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(3000)]
+    for some in (texts[:2000], texts[1000:], []):
+        for text, ids in zip(some, encode(some), strict=True):
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_files_read_back(spark, tmp_path, tokenizer):
