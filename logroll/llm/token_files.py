@@ -35,6 +35,7 @@ from logroll.sources.tables import read_table
 BLOCK_IDS = 1_000_000
 STRETCH = 512
 KNOWN_PIECES = 500_000
+MARKS = tuple(",.;:!?")
 BLOCKS = (
     "part int, start long, ids long, docs array<struct<doc_id: long, start: long, ids: long>>, "
     "levels array<struct<chunks: binary, more: binary, counts: binary>>"
@@ -114,14 +115,23 @@ def encoder(tokenizer: str) -> Callable[[list[str]], list[np.ndarray]]:
     cut = re.compile(r"(?= \S)")
     known: dict[str, bytes] = {}
 
+    def bare(piece: str) -> str:
+        """The piece without a mark after its last letter, which always has an id of its own."""
+        return piece[:-1] if not whole and piece[-1:] in MARKS and piece[-2:-1].isalpha() else piece
+
     def encode(texts: list[str]) -> list[np.ndarray]:
         cuts = [[text] if whole else cut.split(text) for text in texts]
-        new = list({piece for one in cuts for piece in one if piece not in known})
-        coded = coder.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {piece: array("I", x.ids).tobytes() for piece, x in zip(new, coded, strict=True)}
+        new = {piece: bare(piece) for piece in {piece for one in cuts for piece in one if piece not in known}}
+        words = list({*new.values(), *MARKS} - known.keys())
+        coded = coder.encode_batch_fast(words, add_special_tokens=False)
+        fresh = {word: array("I", x.ids).tobytes() for word, x in zip(words, coded, strict=True)}
+        for piece, word in new.items():
+            if word != piece:
+                fresh[piece] = (known.get(word) or fresh[word]) + (known.get(piece[-1]) or fresh[piece[-1]])
+        joined = [np.frombuffer(b"".join([known.get(p) or fresh.get(p, b"") for p in one]), np.uint32) for one in cuts]
         if not whole and len(known) < KNOWN_PIECES:
             known.update(islice(fresh.items(), KNOWN_PIECES - len(known)))
-        return [np.frombuffer(b"".join([fresh[p] if p in fresh else known[p] for p in one]), np.uint32) for one in cuts]
+        return joined
 
     return encode
 

@@ -122,7 +122,7 @@ def test_pieces_encode_like_whole_texts(name):
     plain = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as rules:
         encode = token_files.encoder(rules.read())
-    signs = [" ", "  ", "\n", "\t", "a", "Bc", "é", "'s", "'", "9", "!", "\x1c", "\x85", "　", "​", "中", "<|endoftext|>"]
+    signs = [" ", "  ", "\n", "\t", "a", "Bc", "é", "'s", "'", "9", "!", ",", ".", "\x1c", "\x85", "　", "​", "中", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(3000)]
     for some in (texts[:2000], texts[1000:], []):
         for text, ids in zip(some, encode(some), strict=True):
