@@ -30,27 +30,35 @@ def encode_rows(df: DataFrame, timestamp_format: str, zone: str = "UTC", name: s
 
 
 _CORRUPT = "_corrupt_record"
+_CHECK = "_checksum_of_text"
 _WHOLE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_alone(text: "str | Column", schema: T.StructType, **options: str) -> Column:
     """Parse a text that should be one JSON object and nothing else; see ``one_object``.
 
-    Spark's JSON reader stops after the first value of a text.  Here the text stands inside an
-    array with a key after it, so anything before or after the object breaks the
-    whole or adds an element.
+    Spark's JSON reader stops after the first value of a text and keeps the last of equal keys.  Here the text stands inside an
+    array between two objects that hold its checksum.  A text that closes the array and opens another cannot
+    name its own checksum, so it never looks like one object.
     """
+    marked = T.StructType([*schema.fields, T.StructField(_CHECK, T.LongType())])
     whole = T.StructType(
-        [T.StructField("v", T.ArrayType(schema)), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
+        [T.StructField("v", T.ArrayType(marked)), T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
     )
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(F.concat(F.lit('{"v":['), col, F.lit('],"end":1}')), whole, {**_WHOLE, **options})
+    check = F.xxhash64(col)
+    mark = F.concat(F.lit(f'{{"{_CHECK}":'), check.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"v":['), mark, F.lit(","), col, F.lit(","), mark, F.lit('],"end":1}'))
+    return F.struct(check.alias("check"), F.from_json(framed, whole, {**_WHOLE, **options}).alias("whole"))
 
 
 def one_object(parsed: Column) -> Column:
     """The object of ``parsed_alone``, or NULL if the text was not exactly one well-formed JSON object."""
-    whole = parsed.getField(_CORRUPT).isNull() & (parsed.getField("end") == 1) & (F.size(parsed.getField("v")) == 1)
-    return F.when(whole, F.get(parsed.getField("v"), F.lit(0)))
+    check, whole = parsed.getField("check"), parsed.getField("whole")
+    values = whole.getField("v")
+    marks = [F.get(values, F.lit(i)).getField(_CHECK) == check for i in (0, 2)]
+    alone = whole.getField(_CORRUPT).isNull() & (whole.getField("end") == 1) & (F.size(values) == 3) & marks[0] & marks[1]
+    return F.when(alone, F.get(values, F.lit(1)))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType, value: str = "value",

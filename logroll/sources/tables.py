@@ -62,8 +62,10 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
+    """The Parquet table at ``path``, or None before its first write; a table that cannot be read is an error."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

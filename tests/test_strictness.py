@@ -23,6 +23,9 @@ GOOD = {"@timestamp": "2024-01-01T00:00:00.000Z", "requestTime": 1704067200000,
 TEXT = json.dumps(GOOD)
 # Deliberately corrupted objects; each holds a good one.
 NOT_ONE_OBJECT = [TEXT + " trailing", TEXT + '{"a":1}', TEXT + "]", TEXT + "," + TEXT, TEXT.replace('"', "'"), TEXT[:-1] + ', "x": NaN}', "[" + TEXT + "]", "null", "", "x" + TEXT]
+# These close the surroundings that a parser may put around the text, and open them again.
+NOT_ONE_OBJECT += [TEXT + middle + TEXT for middle in ('],"x":[', '],"v":[', '],"end":1,"z":[', '],"v":[{"n":1},', '],"v":[{"_checksum_of_text":1},')]
+NOT_ONE_OBJECT += [TEXT + '],"end":1,"z":[1', TEXT + '],"v":[{"_checksum_of_text":1},' + TEXT + ',{"_checksum_of_text":1}],"x":[1']
 
 
 def _topic(spark, values):

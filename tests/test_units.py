@@ -207,49 +207,47 @@ def test_watermark_step_script(spark):
     assert dropped >= 1
 
 
-SCORE_LINES = [
-    ("21-22,王-小明,10,9,20.5,3.0,1.0,0.5,12.25", True),
-    ("17-18,A,72,72,35.4,8.8,1.8,0.7,30,extra", True),
-    (",B,1,1,1,1,1,1,1", True),
-    ('18-19,C"x,1,1,1,1,1,1,1', True),
-    ("18-19,D,1,+3,1,1,1,1, 2.5\r", True),
-    ("18-19,E,1,1,1e2,1,1,1,1", True),
-    ("", False),
-    ("18-19,F,1,1,1,1,1,1", False),
-    ("18-19,G,1,,1,1,1,1,1", False),
-    ("18-19,H,1,1.0,1,1,1,1,1", False),
-    ("18-19,I,1, 12,1,1,1,1,1", False),
-    ("18-19,J,1,N/A,1,1,1,1,1", False),
-    ("18-19,K,1,1,N/A,1,1,1,1", False),
-    ("18-19,L,1,1,1,1,1,1,-", False),
-    ("18-19,M,1,1,1,1,1,1,1,5", True),
-    ("18-19,N,1,1,1,1,1,1,,,", False),
-    ("18-19,O,1,99999999999,1,1,1,1,1", False),
-]
-
-
-def test_score_line_rules(spark):
-    df = spark.createDataFrame([("f", i + 1, line) for i, (line, _) in enumerate(SCORE_LINES)], "src_file string, line_no int, line string")
-    c = scoring.classify_score_lines(df)
-    ok = {r.line_no for r in scoring.accepted_scores(c).collect()}
-    bad = {r.line_no for r in scoring.rejected_scores(c).collect()}
-    assert ok == {i + 1 for i, (_, good) in enumerate(SCORE_LINES) if good}
-    assert bad == {i + 1 for i, (_, good) in enumerate(SCORE_LINES) if not good}
-    row = {r.line_no: r for r in scoring.accepted_scores(c).collect()}
-    assert row[5].first_court == 3 and row[5].scores == 2.5 and row[6].time == 100.0
-    assert row[4].player == 'C"x' and row[3].season == ""
-    with pytest.raises(PySparkException):
-        scoring.strict_scores(c).collect()
-
-
-def test_leaderboard_ties_and_labels(spark):
-    counts = [("李-一", 7), ("Zoë", 5), ("Abe", 5)] + [(f"P{i}", 2) for i in range(4)] + [(f"Q{i}", 1) for i in range(11)]
-    rows = [Row(player=p, season=f"{i:02d}-{i + 1:02d}") for p, n in counts for i in range(n)]
-    board = scoring.leaderboard(spark.createDataFrame(rows)).orderBy("rank").collect()
-    assert [(r["rank"], r.player, r.num) for r in board] == [(1, "李-一", 7), (2, "Abe", 5), (3, "Zoë", 5)]
-    assert board[0].label == "李-一:7"
-    four = scoring.leaderboard(spark.createDataFrame(rows), k=4).orderBy("rank").collect()
-    assert four[3].player == "P0"
+# Made-up values that satisfy every rule of a scoring line.
+FIELDS = {"season": "s1", "player": "p", "play_num": "4", "first_court": "2", "time": "1.5", "assists": "0", "steals": "0.25", "blocks": "7", "scores": "3"}
+
+
+@pytest.mark.parametrize(("change", "accepted"), [
+    ({}, {"play_num": "4", "first_court": 2, "time": 1.5, "scores": 3.0}),
+    ({"season": "", "player": 'quo"te'}, {"season": "", "player": 'quo"te'}),
+    ({"play_num": "none"}, {"play_num": "none"}),
+    ({"first_court": "+6"}, {"first_court": 6}),
+    ({"first_court": "-2147483648"}, {"first_court": -2147483648}),
+    ({"assists": " 8e1", "scores": "5\r"}, {"assists": 80.0, "scores": 5.0}),
+    ({"scores": "3,and more"}, {"scores": 3.0}),
+    *(({"first_court": text}, None) for text in ("", " 6", "6 ", "6.0", "six", "2147483648")),
+    *(({name: text}, None) for name, text in (("time", ""), ("assists", "-"), ("steals", "N/A"), ("blocks", "x1"))),
+])
+def test_one_rule_of_a_scoring_line(spark, change, accepted):
+    line = ",".join((FIELDS | change).values())
+    found = scoring.classify_score_lines(spark.createDataFrame([("f", 1, line)], "src_file string, line_no int, line string"))
+    rows = scoring.accepted_scores(found).collect()
+    assert len(rows) + scoring.rejected_scores(found).count() == 1 and bool(rows) == (accepted is not None)
+    assert not rows or rows[0].asDict() | accepted == rows[0].asDict()
+
+
+@pytest.mark.parametrize("fields", [0, 1, 8])
+def test_a_line_with_too_few_fields_fails_a_strict_job(spark, fields):
+    line = ",".join(list(FIELDS.values())[:fields])
+    found = scoring.classify_score_lines(spark.createDataFrame([("f", 1, line)], "src_file string, line_no int, line string"))
+    assert scoring.rejected_scores(found).count() == 1
+    with pytest.raises(PySparkException, match="f:1"):
+        scoring.strict_scores(found).collect()
+
+
+@pytest.mark.parametrize(("lines", "k", "labels"), [
+    ("bbaadcc", 2, ["a:2", "b:2"]),  # three players tie for two places
+    ("ab", 3, ["a:1", "b:1"]),  # fewer players than places
+    ("", 3, []),
+])
+def test_leaderboard_places(spark, lines, k, labels):
+    rows = spark.createDataFrame([(player, "") for player in lines], "player string, season string")  # an empty season counts
+    board = scoring.leaderboard(rows, k=k).orderBy("rank").collect()
+    assert [r.label for r in board] == labels and [r["rank"] for r in board] == list(range(1, len(labels) + 1))
 
 
 def test_text_files_get_line_numbers(spark):
@@ -442,11 +440,7 @@ def test_score_files_round_trip_through_text(spark, sf0001):
     from_table = scores.score_parse(spark, sf0001).collect()
 
     def keyed(rows):
-        # The file reader drops a byte-order mark that opens a file.
-        def season(r):
-            return r.season.removeprefix("\ufeff") if r.line_no == 1 else r.season
-
-        return sorted((os.path.basename(r.src_file), r.line_no, season(r), *r[3:]) for r in rows)
+        return sorted((os.path.basename(r.src_file), *r[1:]) for r in rows)
 
     assert keyed(from_files) == keyed(from_table)
 
