@@ -61,10 +61,13 @@ def running_max_before(
 
 
 def annotate_lateness(
-    messages: DataFrame, delay_seconds: int = 2, slices: int | None = None
+    messages: DataFrame, delay_seconds: int = 2, slices: int | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Add ``window_end``, ``watermark`` and ``late`` to valid messages in arrival order."""
-    narrow = messages.select(*ARRIVAL_ORDER, "rowtime")
+    """Add ``window_end``, ``watermark`` and ``late`` to valid messages in arrival order.
+
+    Only arrival, event time and the columns ``keep`` are left, since the ordered rows are checkpointed.
+    """
+    narrow = messages.select(*ARRIVAL_ORDER, "rowtime", *keep)
     with_max = running_max_before(narrow, "rowtime", slices=slices, out="_max_before")
     return with_max.select(
         *[c for c in with_max.columns if c != "_max_before"],

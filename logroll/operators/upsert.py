@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logroll.operators.rollup import merge_metrics
@@ -29,7 +29,8 @@ def _hour(col: str = "date"):
     return F.coalesce(text.cast("bigint"), F.lit(0))
 
 
-def _same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()):
+def same_key(left: DataFrame, right: DataFrame, extra: tuple[str, ...] = ()) -> Column:
+    """The condition that two frames agree in the eight metric keys and ``extra``; NULL equals NULL."""
     cols = list(METRIC_KEYS) + list(extra)
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
@@ -45,7 +46,7 @@ def apply_metric_batch(batch: DataFrame, target: str) -> None:
     kept = read_parquet_if_exists(spark, f"{target}/rows")
     if kept is not None:
         kept = kept.filter(F.col(HOUR).isin(hours))
-        rows = rows.join(kept, _same_key(rows, kept, ("collector",)), "left_anti")
+        rows = rows.join(kept, same_key(rows, kept, ("collector",)), "left_anti")
     rows.write.mode("append").partitionBy(HOUR).parquet(f"{target}/rows")
     touched = spark.read.parquet(f"{target}/rows").filter(F.col(HOUR).isin(hours))
     (
