@@ -165,9 +165,13 @@ def _sharing(texts: DataFrame, often: np.ndarray, similar: float) -> DataFrame:
     found = texts.select("node", "root", text_udf("struct<size: int, tokens: array<bigint>>", lambda: lambda rows: prefixes(rows, often, similar))(F.col("text")).alias("p"))
     rows = found.select("node", "root", F.col("p.size").alias("size"), F.posexplode("p.tokens").alias("at", "token"))
     rows = rows.withColumn("early", F.expr(f"size - at >= {2 * both} * size - 1e-6")).checkpoint()
-    groups = rows.groupBy("token", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early"))
-    lists = groups.groupBy("token").agg(F.sum("n").alias("n"), F.sum("early").alias("n_early"), F.max(F.struct("n", "root", "early")).alias("main"))
-    lists = lists.where("n > main.n and n_early > 0")
+    members = F.bit_xor(F.xxhash64("node")).alias("members"), F.min(F.struct("node", "at")).alias("first")
+    groups = rows.groupBy("token", "root").agg(F.count("*").alias("n"), F.count_if("early").alias("early"), *members)
+    lists = groups.groupBy("token").agg(
+        F.sum("n").alias("n"), F.sum("early").alias("n_early"), F.max(F.struct("n", "root", "early")).alias("main"), F.bit_xor("members").alias("members"), F.min("first").alias("first"))
+    # A shared passage gives many tokens with the same texts.  The first of them in the order of frequency finds their pairs.
+    alike = lists.where("n > main.n and n_early > 0").groupBy("members", "n", "first.node")
+    lists = alike.agg(F.min_by(F.struct("token", "n", "n_early", "main"), "first.at").alias("list")).select("list.*")
     # Side 0: early members of the other groups with all; side 1: early members of the main group with the others.
     blocks = lambda *counts: F.transform(F.array(*map(F.expr, counts)), lambda n: F.ceil(n / BLOCK).cast("int"))
     lists = lists.select("token", F.col("main.root").alias("main"), blocks("n_early - main.early", "main.early").alias("short"), blocks("n", "n - main.n").alias("long"))
