@@ -9,8 +9,11 @@ word for word is read off the suffix links of the same automaton.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,15 +113,22 @@ class LicenceScanner:
 
     ``least_run`` is the shortest run of words that counts towards a wording,
     ``most_gap`` the words that may differ between two runs, and ``least_covered``
-    the share of a wording that a span must cover.
+    the share of a wording that a span must cover.  A span must also hold one of the wording's telling words, those that the
+    fewest other wordings have, and of spans that overlap only the one with the most matching words stays.
     """
 
-    def __init__(self, phrases: dict[str, str], wordings: dict[str, str], least_run: int = 5, most_gap: int = 12, least_covered: float = 0.5):
+    def __init__(self, phrases: dict[str, str], wordings: dict[str, str], least_run: int = 5, most_gap: int = 12, least_covered: float = 0.65):
         self.least_run, self.most_gap, self.least_covered = least_run, most_gap, least_covered
         self.labels = list(wordings)
         patterns = [words_of(text) for text in wordings.values()]
         named = [(words_of(text), label) for text, label in phrases.items()]
         self.sizes = [len(p) for p in patterns]
+        holders = Counter(word for p in patterns for word in set(p))
+        # For each place in a wording, the telling words before it.
+        self.telling = []
+        for pattern in patterns:
+            rarest = min((holders[word] for word in pattern), default=0)
+            self.telling.append([0, *accumulate(holders[word] == rarest for word in pattern)])
         self.ids: dict[bytes, int] = {}
         for pattern in [*patterns, *(p for p, _ in named)]:
             for word in pattern:
@@ -192,6 +202,7 @@ class LicenceScanner:
         for start, length, state in runs:
             for k, end in sorted(self.ends[state]):
                 first = end - length + 1
+                told = self.telling[k][end + 1] > self.telling[k][first]
                 chains = [c for c in open_chains.get(k, []) if start - c["last"] - 1 <= self.most_gap]
                 best = max(
                     (c for c in chains if c["at"] < end and c["last"] < start + length - 1 and first - c["at"] - 1 <= self.most_gap),
@@ -200,22 +211,23 @@ class LicenceScanner:
                 )
                 if best:
                     new = min(length, end - best["at"], start + length - 1 - best["last"])
-                    chain = best | {"last": start + length - 1, "at": end, "covered": best["covered"] + new}
+                    chain = best | {"last": start + length - 1, "at": end, "covered": best["covered"] + new, "told": best["told"] or told}
                     chains = [c for c in chains if c is not best]
                 else:
-                    chain = {"k": k, "first": start, "last": start + length - 1, "at": end, "covered": length}
+                    chain = {"k": k, "first": start, "last": start + length - 1, "at": end, "covered": length, "told": told}
                 closed = [c for c in open_chains.get(k, []) if start - c["last"] - 1 > self.most_gap]
                 spans += closed
                 open_chains[k] = [*chains, chain]
         spans += [c for chains in open_chains.values() for c in chains]
-        out = {}
-        for c in spans:
-            share = c["covered"] / self.sizes[c["k"]]
-            if share >= self.least_covered:
-                key = (self.labels[c["k"]], c["first"])
-                if key not in out or out[key]["covered"] < share:
-                    out[key] = {"label": key[0], "first": c["first"], "last": c["last"], "covered": min(share, 1.0)}
-        return sorted(out.values(), key=lambda s: (s["first"], s["label"]))
+        share = lambda c: c["covered"] / self.sizes[c["k"]]
+        spans = [c for c in spans if c["told"] and share(c) >= self.least_covered]
+        kept: list[dict] = []
+        for c in sorted(spans, key=lambda c: (-c["covered"], -share(c), c["first"], c["k"])):
+            # Those kept do not overlap, so only the two neighbours can reach into this one.
+            at = bisect_left(kept, c["first"], key=lambda other: other["first"])
+            if not any(other["first"] <= c["last"] and c["first"] <= other["last"] for other in kept[max(0, at - 1) : at + 1]):
+                kept.insert(at, c)
+        return [{"label": self.labels[c["k"]], "first": c["first"], "last": c["last"], "covered": min(share(c), 1.0)} for c in kept]
 
 
 def scan_licences(docs: DataFrame, text: str = "text", into: str = "licences", phrases: dict[str, str] | None = None, wordings: dict[str, str] | None = None) -> DataFrame:
