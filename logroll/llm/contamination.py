@@ -58,6 +58,8 @@ class PassageFinder:
             if not text:
                 continue
             budget = int(len(text) * edit_share)
+            # The spaces around an item count, so that it begins and ends with whole words.
+            text = f" {text} "
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -73,8 +75,8 @@ class PassageFinder:
 
     def find(self, text: str | None) -> list[dict]:
         """The items in a text with their least number of edits and where the first stands in the plain text."""
-        text = plain(text)
-        if self.empty or not text:
+        text = f" {plain(text)} "
+        if self.empty:
             return []
         windows: dict[int, list[list[int]]] = {}
         for end, (size, places) in self.automaton.iter(text):
@@ -124,8 +126,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", int
     item's characters apart.  A null or empty text holds no item, and an item without words or id is in no text.  Rows
     keep their other columns; ``into`` replaces a column of that name.
 
-    Items go to the tasks in groups of a bounded size, each as an automaton of its own; a larger benchmark
-    takes more groups, not more memory.
+    An item begins and ends at word boundaries: ``cat`` does not stand in ``concatenate``.
+
+    Items go to the tasks in groups, each as an automaton of its own, so no single automaton grows beyond a bounded
+    size.  Every task holds all of them: the benchmark as a whole must fit into a task's memory.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     lists = []
