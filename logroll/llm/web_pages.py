@@ -12,6 +12,7 @@ import html
 import re
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from logroll.sources.tables import read_table
 
 PATH_SIZE, WORD_SIZE, SHAPE_SIZE = 256, 64, 6
 WIDTH = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
+# With this start of the checksum no name of main text shares its place with a tag or a name of another purpose.
+NAME_START = 55
 
 # Elements whose content is no text of the page.
 HIDDEN = frozenset("script style template noscript svg iframe object head".split())
@@ -49,12 +52,38 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 NAME_PART = re.compile(r"[a-z]+")
 
 
+class Element:
+    """An open element: its tag and names, and what they and the elements around it tell about the text inside.
+
+    ``marks`` has a bit for every hashed name from the outermost element to this one.  ``purpose`` is 1 where the names call the text
+    main text, 0 where one of them calls it something else, else None.
+    """
+
+    __slots__ = ("names", "outer", "marks", "purpose")
+
+    def __init__(self, names: tuple[str, ...], outer: Element | None = None):
+        self.names, self.outer = names, outer
+        self.marks = outer.marks if outer else 0
+        for name in names:
+            self.marks |= name_bit(name)
+        self.purpose = outer.purpose if outer else None
+        if self.purpose == 0 or any(name in OTHER_NAMES for name in names):
+            self.purpose = 0
+        elif any(name in MAIN_NAMES for name in names):
+            self.purpose = 1
+
+
+@lru_cache(maxsize=65_536)
+def name_bit(name: str) -> int:
+    return 1 << zlib.crc32(name.encode(), NAME_START) % PATH_SIZE
+
+
 @dataclass
 class Block:
-    """A piece of text without a break, the names of the elements around it and how much of it is linked."""
+    """A piece of text without a break, the innermost element around it and how much of it is linked."""
 
     text: str
-    path: tuple[str, ...]
+    inside: Element
     linked: float
 
 
@@ -62,7 +91,10 @@ def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space turned to single spaces."""
     page = page or ""
     found: list[Block] = []
-    open_elements: list[tuple[str, tuple[str, ...]]] = []
+    page_itself = Element(())
+    open_elements: list[Element] = []
+    # Where the open elements of each tag stand in that list.
+    places: dict[str, list[int]] = {}
     parts: list[str] = []
     linked = in_link = 0
 
@@ -70,11 +102,14 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple(name for _, names in open_elements for name in names)
-            found.append(Block(text, path, min(linked / len(text), 1.0)))
+            found.append(Block(text, open_elements[-1] if open_elements else page_itself, min(linked / len(text), 1.0)))
         parts.clear()
         linked = 0
 
+    def close(place: int):
+        while len(open_elements) > place:
+            places[open_elements.pop().names[0]].pop()
+
     def add(text: str):
         nonlocal linked
         if text:
@@ -117,14 +152,14 @@ def blocks(page: str | None) -> list[Block]:
             continue
         end_block()
         if match[2]:
-            place = next((i for i in range(len(open_elements) - 1, max(-1, len(open_elements) - 64), -1) if open_elements[i][0] == tag), None)
-            if place is not None:
-                del open_elements[place:]
+            if places.get(tag):
+                close(places[tag][-1])
         elif tag not in VOID and not match[4].rstrip().endswith("/"):
-            if tag in SELF_ENDING and open_elements and open_elements[-1][0] == tag:
-                open_elements.pop()
+            if tag in SELF_ENDING and open_elements and open_elements[-1].names[0] == tag:
+                close(len(open_elements) - 1)
             names = [part for m in NAMES.finditer(match[4]) for part in NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())]
-            open_elements.append((tag, (tag, *names[:8])))
+            places.setdefault(tag, []).append(len(open_elements))
+            open_elements.append(Element((tag, *names), open_elements[-1] if open_elements else page_itself))
     add_shown(page[at:])
     end_block()
     return found
@@ -134,8 +169,8 @@ def describe(items: list[Block]) -> np.ndarray:
     """One row for each block: hashed names of its path, hashed words and its shape."""
     out = np.zeros((len(items), WIDTH), np.float32)
     for i, block in enumerate(items):
-        for name in block.path[-48:]:
-            out[i, zlib.crc32(name.encode()) % PATH_SIZE] = 1
+        marks = np.frombuffer(block.inside.marks.to_bytes(PATH_SIZE // 8, "little"), np.uint8)
+        out[i, :PATH_SIZE] = np.unpackbits(marks, bitorder="little")
         text = block.text
         words = text.lower().split()
         hashed = np.bincount([zlib.crc32(w.encode("utf-8", "replace")) % WORD_SIZE for w in words], minlength=WORD_SIZE)
@@ -251,35 +286,68 @@ class BlockLabeller:
                 self.parts[side][name] -= (0.01 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.995**step)) + 1e-7)).astype(np.float32)
 
 
-def purpose(path: tuple[str, ...]) -> int | None:
-    """1 where the names around a block call it main text, 0 where they call it something else, else None."""
-    if any(name in OTHER_NAMES for name in path):
-        return 0
-    return 1 if any(name in MAIN_NAMES for name in path) else None
+def renamed(items: list[Block], swap: dict[str, tuple[str, ...]]) -> list[Block]:
+    """The same blocks in elements with other names; elements that blocks share stay shared."""
+    made: dict[int, Element] = {}
+    out = []
+    for block in items:
+        waiting, at = [], block.inside
+        while at is not None and id(at) not in made:
+            waiting.append(at)
+            at = at.outer
+        for element in reversed(waiting):
+            names = tuple(n for name in element.names for n in swap.get(name, (name,)))
+            made[id(element)] = Element(names, made[id(element.outer)] if element.outer else None)
+        out.append(Block(block.text, made[id(block.inside)], block.linked))
+    return out
 
 
 def varied(items: list[Block], rng: np.random.Generator) -> list[Block]:
     """The same page with other names for its parts, or with none, and with added parts beside or inside the main text.
 
-    An added part repeats texts of the page under a name such as ``comments``, so that prose alone does not make main text.
+    An added part repeats texts of the page.  Some have a name such as ``comments`` or ``form``, so that prose alone does not make
+    main text; others are lists, tables and quotes in the main text, so that these are not taken for menus.
     """
     swap: dict[str, tuple[str, ...]] = {}
     nameless = rng.random() < 0.1
-    for name in {n for b in items for n in b.path}:
-        for names in (MAIN_NAMES, OTHER_NAMES):
-            if name in names:
-                swap[name] = () if nameless else (name,) if rng.random() < 0.3 else ("div", str(rng.choice(names)))
-    out = [Block(b.text, tuple(n for name in b.path for n in swap.get(name, (name,))), b.linked) for b in items]
-    for _ in range(0 if nameless else rng.integers(0, 4)):
-        at = int(rng.integers(0, len(out) + 1))
-        around = out[at - 1].path[:2] if at and rng.random() < 0.3 else ("html", "body")
-        path = (*around, str(rng.choice(["div", "section", "ul"])), str(rng.choice(OTHER_NAMES)), str(rng.choice(["p", "li", "div"])))
+    for name in {*MAIN_NAMES, *OTHER_NAMES}:
+        own = MAIN_NAMES if name in MAIN_NAMES else OTHER_NAMES
+        swap[name] = () if nameless else (name,) if rng.random() < 0.3 else ("div", str(rng.choice(own)))
+    out = renamed(items, swap)
+    if nameless:
+        return out
+    pick = lambda *names: str(rng.choice(names))
+    for _ in range(rng.integers(0, 4)):
+        main = [i for i, b in enumerate(out) if b.inside.purpose == 1]
+        at = int(rng.choice(main)) + 1 if main and rng.random() < 0.5 else int(rng.integers(0, len(out) + 1))
+        # The element around the block before, or the page's body.
+        around = (out[at - 1].inside.outer if at and rng.random() < 0.6 else None) or Element(("html", "body"))
+        # The element's own tag may be all that tells its purpose.
+        named = (pick("div", "section", "ul"), pick(*OTHER_NAMES)) if rng.random() < 0.7 else (pick("form", "form", "aside", "nav", "header", "footer"),)
+        part = Element(named, around)
+        inside = Element((pick("p", "li", "div", "label"),), part)
         picked = rng.integers(0, len(items), int(rng.integers(1, 4)))
-        out[at:at] = [Block(items[i].text, path, float(rng.random() < 0.3)) for i in picked]
+        out[at:at] = [Block(items[i].text, inside, float(rng.random() < 0.3)) for i in picked]
+    for _ in range(rng.integers(0, 3)):
+        main = [i for i, b in enumerate(out) if b.inside.purpose == 1]
+        if not main:
+            break
+        at = int(rng.choice(main))
+        around = out[at].inside.outer if out[at].inside.outer and out[at].inside.outer.purpose == 1 else out[at].inside
+        for name in [("ul", "li"), ("ol", "li"), ("table", "tbody", "tr", "td"), ("blockquote", "p"), ("dl", "dd"), ("pre",)][rng.integers(0, 6)]:
+            around = Element((name,), around)
+        added = []
+        for i in rng.choice(main, int(rng.integers(1, 6))):
+            words = out[i].text.split()
+            first = int(rng.integers(0, len(words)))
+            # Whole sentences as well as short items.
+            text = out[i].text if rng.random() < 0.4 else " ".join(words[first : first + int(rng.integers(1, 9))])
+            added.append(Block(text, around, float(rng.random() < 0.15)))
+        out[at + 1 : at + 1] = added
     return out
 
 
-def learn_pages(pages: DataFrame, column: str = "html", sample: int = 600, copies: int = 3) -> BlockLabeller:
+def learn_pages(pages: DataFrame, column: str = "html", sample: int = 600, copies: int = 6) -> BlockLabeller:
     """Train the labeller on about ``sample`` random pages whose elements name their purpose.
 
     Pages of under 200,000 characters are used whole, ``copies`` times with varied names.  If no page can teach, names alone do: the
@@ -288,18 +356,18 @@ def learn_pages(pages: DataFrame, column: str = "html", sample: int = 600, copie
     rows = pages.select(F.col(column).alias("html")).where("html is not null")
     share = sample / max(rows.count(), 1)
     found = sorted(r["html"] for r in rows.where((F.rand(seed=8) < share) & (F.length("html") < 200_000)).limit(2 * sample).collect())
-    parsed = [b for b in map(blocks, found) if b and all(purpose(x.path) is not None for x in b)]
+    parsed = [b for b in map(blocks, found) if b and all(x.inside.purpose is not None for x in b)]
     if not parsed:
         line = "A plain line of text, as an article has it."
-        parsed = [[Block("Home", ("nav", "li"), 1.0), Block(line, ("article", "p"), 0.0), Block("Contact", ("footer",), 0.0)]]
+        parsed = [[Block("Home", Element(("nav", "li")), 1.0), Block(line, Element(("article", "p")), 0.0), Block("Contact", Element(("footer",)), 0.0)]]
     rng = np.random.default_rng(6)
     inputs, labels = [], []
     for items in parsed:
-        right = {b.text: purpose(b.path) for b in items}
+        right = {b.text: b.inside.purpose for b in items}
         for copy in range(copies + 1):
             shown = varied(items, rng) if copy else items
             inputs.append(describe(shown))
-            labels.append(np.array([right[b.text] if purpose(b.path) is None else purpose(b.path) for b in shown], np.float32))
+            labels.append(np.array([right[b.text] if b.inside.purpose is None else b.inside.purpose for b in shown], np.float32))
     labeller = BlockLabeller.untrained()
     labeller.fit(inputs, labels)
     return labeller
