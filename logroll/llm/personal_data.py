@@ -197,17 +197,19 @@ def _teach(snippet: str) -> tuple[list, dict[int, dict]]:
     return parts, right
 
 
-def learn_spans(docs: DataFrame, text: str = "text", documents: int = 20_000, snippets: int = 3000, rounds: int = 6) -> SpanField:
+def learn_spans(docs: DataFrame, text: str = "text", documents: int = 20_000, snippets: int = 3000, rounds: int = 6, zone_tokens: int = 40, from_one: int = 20) -> SpanField:
     """Train the field on snippets around digits and at signs, from about ``documents`` random rows.
 
+    It learns from ``snippets`` of them, at most ``from_one`` of one text and none with over ``zone_tokens`` tokens; these
+    limits hold for training only.
     The patterns label them.  Phone numbers are also shown without their country code.
     Without any snippet the field finds nothing.
     """
     rows = docs.select(F.col(text).alias("text")).where("text is not null")
     share = documents / max(rows.count(), 1)
-    cut = lambda t: [t[max(0, z[0][0] - 24) : z[-1][1] + 2] for z in zones(t) if len(z) <= 40][:20]
+    cut = lambda t: [t[max(0, z[0][0] - 24) : z[-1][1] + 2] for z in zones(t) if len(z) <= zone_tokens][:from_one]
     found = rows.where(F.rand(seed=9) < share).select(F.explode(text_udf("array<string>", lambda: lambda texts: [cut(t) for t in texts])(F.col("text"))).alias("s"))
-    lessons = sorted(r["s"] for r in found.limit(snippets).collect())
+    lessons = sorted(r["s"] for r in found.orderBy(F.xxhash64("s"), "s").limit(snippets).collect())
     field = SpanField({})
     taught = []
     for snippet in lessons:

@@ -85,7 +85,8 @@ def _pack(rows: DataFrame, size: int) -> DataFrame:
                     matrix[i, : len(vector)] = vector
                 yield pa.RecordBatch.from_pydict({"ids": [np.array(part["id"], np.int64).tobytes()], "width": pa.array([width], pa.int32()), "vectors": [matrix.tobytes()]})
 
-    return rows.mapInArrow(pack, "ids binary, width int, vectors binary")
+    # A task that runs again must form the same blocks, since a block's place depends on its ids.
+    return rows.sortWithinPartitions("id", "vector").mapInArrow(pack, "ids binary, width int, vectors binary")
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:

@@ -181,7 +181,40 @@ def test_mix_comes_near_its_targets(spark, tmp_path):
     for _, _, _, source, source_size, target in got:
         own = None if source == "~" else source
         assert source_size == sizes[own] and target == pytest.approx(targets[own])
-        assert abs(taken[source] - target) <= 4 * mixture.SLOT_WORDS
+        assert abs(taken[source] - target) <= 1
+
+
+def test_small_sources_get_their_share(spark):
+    """Sources below the size of a slot, and slots that grow when the mix may have only a few."""
+    rows = [(i, "a " * 10, f"s{i % 60}") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for most in (mixture.MOST_SLOTS, 5):
+        mix, sizes = mixture.mix_sources(docs, most_slots=most)
+        source = sizes.select("row_key", "source", "target")
+        got = mix.join(source, "row_key").groupBy("source").agg(F.sum("words").alias("taken"), F.first("target").alias("target")).collect()
+        assert len(got) == 60 and all(abs(r.taken - r.target) <= 1 for r in got)
+        assert mix.where("words <= 0 or first_word < 0 or first_word + words > 10").count() == 0
+
+
+def test_slots_are_full_and_follow_the_weights(spark):
+    """Every stretch of the schedule holds each source in nearly its share, and each word of a source is taken equally often."""
+    rows = [(i, "a " * (5 + i % 90), "abc"[min(i % 7, 2)]) for i in range(900)]
+    mix, sizes = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    own = {r.row_key: r for r in sizes.collect()}
+    taken, slots = {}, {}
+    for r in mix.collect():
+        slots.setdefault(r.slot, []).append((own[r.row_key].source, r.words))
+        for word in range(r.first_word, r.first_word + r.words):
+            taken[r.doc_id, word] = taken.get((r.doc_id, word), 0) + 1
+    assert all(len({s for s, _ in parts}) == 1 and abs(sum(n for _, n in parts) - mixture.SLOT_WORDS) <= 3 for parts in slots.values())
+    total = sum(r.size for r in own.values())
+    for start in range(0, len(slots) - 100, 100):
+        for name in "abc":
+            share = sum(slots[s][0][0] == name for s in range(start, start + 100)) / 100
+            assert abs(share - next(r.target for r in own.values() if r.source == name) / total) < 0.05
+    for name in "abc":
+        counts = {taken.get((r.doc_id, word), 0) for r in own.values() if r.source == name for word in range(r.size)}
+        assert max(counts) - min(counts) <= 1
 
 
 def test_pipeline_stages(spark, odd, sf0001):

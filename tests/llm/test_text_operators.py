@@ -46,6 +46,18 @@ def test_wordings_are_found_with_changes(spark):
     assert spans == [["mit"], [], ["mit", "isc"]]
 
 
+def test_wordings_that_share_words_are_told_apart(spark):
+    cases = {
+        "This work is licensed under the terms of our contract": [],
+        "This work is licensed under the terms of the GNU General Public License": [],
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": ["cc-by"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 licence": ["cc-by-nc"],
+        **{text: [label] for label, text in licences.WORDINGS.items()},
+    }
+    found = licences.scan_licences(frame(spark, list(cases))).orderBy("doc_id").collect()
+    assert [[s.label for s in r.licences.spans] for r in found] == list(cases.values())
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     report = languages.language_report(spark, sf001)
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
@@ -107,6 +119,42 @@ def test_passages_with_edits(spark, monkeypatch):
     assert contamination.find_passages(frame(spark, texts), items.limit(0)).where(F.size("passages") > 0).count() == 0
 
 
+def test_short_items_are_whole_words(spark):
+    texts = ["yesterday", "Yes, it is", "to concatenate", "the cat", "cat", "oh yes"]
+    items = spark.createDataFrame([(1, "yes"), (2, "cat")], "item_id long, text string")
+    found = contamination.find_passages(frame(spark, texts), items).orderBy("doc_id").collect()
+    assert [[p.item_id for p in r.passages] for r in found] == [[], [1], [], [2], [2], [1]]
+
+
+def test_passages_match_a_plain_search(spark):
+    """Every item is compared with every stretch of every text by the plain table of edits."""
+    rng = random.Random(12)
+    words = "red blue green seven eight sun moon".split()
+    items = [" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        inner = list(rng.choice(items))
+        for _ in range(rng.choice([0, 0, 1, 2, 4])):
+            inner[rng.randrange(len(inner))] = rng.choice("xyz")
+        texts.append(" ".join([*rng.choices(words, k=3), "".join(inner), *rng.choices(words, k=2)]))
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {r.doc_id: {p.item_id: p.edits for p in r.passages} for r in contamination.find_passages(frame(spark, texts), rows).collect()}
+
+    def edits(pattern, text):
+        row = list(range(len(pattern) + 1))
+        best = row[-1]
+        for char in text:
+            new = [0]
+            for i, other in enumerate(pattern):
+                new.append(min(row[i] + (other != char), row[i + 1] + 1, new[i] + 1))
+            row, best = new, min(best, new[-1])
+        return best
+
+    for i, text in enumerate(texts):
+        near = {k: edits(f" {item} ", f" {text} ") for k, item in enumerate(items)}
+        assert got[i] == {k: n for k, n in near.items() if n <= int(len(items[k]) * contamination.EDIT_SHARE)}
+
+
 def plain_spans(text):
     """The rules as plain patterns."""
     digits = lambda s: re.sub("[^0-9]", "", s)
@@ -143,6 +191,10 @@ def test_blocks_of_broken_pages():
     assert text("<p>a <b>b</b>\n&amp; c<br>d<p>e<script>var x='<p>no</p>'</script><!-- no -->f<li>g") == ["a b & c d", "ef", "g"]
     assert text("<p>a</p><!-- open") == ["a"] and text("<p>a</p><scr") == ["a"] and text(None) == text("") == []
     assert len(text("<div>" * 5000 + "x")) == 1
+    # Each step deeper costs the same, and elements far out still close.
+    deep = web_pages.blocks("<article><dl>" + "<div class='a b c d e f g h i j'>x" * 100_000 + "</article>y")
+    assert len(deep) == 100_001 and web_pages.describe(deep[-2:]).shape == (2, web_pages.WIDTH)
+    assert [deep[i].inside.purpose for i in (0, -2, -1)] == [1, 1, None]
 
 
 def test_pages_with_omitted_tags_keep_their_text():
@@ -160,3 +212,20 @@ def test_main_text_of_pages(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in web_pages.main_text_report(spark, base(spark, tmp_path, pages=pages)).collect()}
     assert all(got[i] == f"Title {i}\n\nA good sentence, number {i}." for i in range(80)) and got[100] == got[101] == got[102] == ""
+
+
+def test_parts_inside_the_article(spark, sf001):
+    """Lists, tables and quotes of an article stay; a form and comments inside it go."""
+    labeller = web_pages.learn_pages(spark.read.parquet(os.path.join(sf001, "pages.parquet")))
+    # A made-up page.
+    page = """<html><body><nav><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul></nav><%s><h1>Bread at home</h1>
+        <p>Good bread needs time, and little else.</p><ul><li>500 g of flour</li><li>a spoon of salt</li></ul><p>Mix all of it in the evening.</p>
+        <table><tr><td>Oven</td><td>230 degrees</td></tr></table><blockquote><p>The crust is the best part of it.</p></blockquote>
+        <form><label>Your mail address, please</label><p>We write to you every week.</p></form>
+        <p>Let it cool before you cut it.</p><div class="comments"><p>I made this yesterday, and it was very good.</p></div></%s>
+        <footer><p>All rights reserved</p></footer></body></html>"""
+    kept = ["Bread at home", "Good bread needs time, and little else.", "500 g of flour", "a spoon of salt", "Mix all of it in the evening.", "Oven", "230 degrees",
+            "The crust is the best part of it.", "Let it cool before you cut it."]
+    pages = spark.createDataFrame([(page % (tag, tag),) for tag in ("article", "main")], "html string")
+    assert [r.main_text.split("\n\n") for r in web_pages.extract_main_text(pages, labeller).collect()] == [kept, kept]
+    assert web_pages.extract_main_text(pages.limit(0), labeller).count() == 0
