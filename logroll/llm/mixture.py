@@ -119,17 +119,20 @@ def mix_sources(docs: DataFrame, slot_words: int = SLOT_WORDS, most_slots: int =
     rows = rows.join(parts, same).withColumn("part", F.floor(F.col("draw") * F.col("parts"))).drop("_source", "parts")
     rows = _running(rows, ["source"], "part", ["draw", "row_key"], "words", "begin")
 
-    # The first ``longer`` blocks of a source have one word more than the others.
+    # The first ``longer`` blocks of a source have one word more than the others.  There is a row for each part, so that a large
+    # source meets its plan in many tasks.
     wanted = F.round("target").cast("long")
     plan = goals.join(turns.withColumnRenamed("source", "_source"), same).select(
         F.col("source").alias("_source"), "source_size", wanted.alias("wanted"), F.floor(wanted / F.col("turns")).alias("short"), (wanted % F.col("turns")).alias("longer")
     )
+    counted = parts.withColumnRenamed("_source", "source")
+    plan = plan.join(counted, same).select(*plan.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("_part"))
     begins = lambda block: block * F.col("short") + F.least(block, F.col("longer"))
     in_longer = F.col("longer") * (F.col("short") + 1)
     whole = lambda a, b: F.floor(a / b)
     block_at = lambda word: F.when(word < in_longer, whole(word, F.col("short") + 1)).otherwise(F.col("longer") + whole(word - in_longer, F.greatest("short", F.lit(1))))
     # After its last document a source begins again, in the middle of a block if need be.
-    rows = rows.join(plan, same).where(F.col("begin") < F.col("wanted"))
+    rows = rows.join(plan, same & (F.col("part") == F.col("_part"))).where(F.col("begin") < F.col("wanted"))
     rows = rows.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), whole(F.col("wanted") - 1 - F.col("begin"), F.col("source_size")))))
     rows = rows.withColumn("begin", F.col("begin") + F.col("round") * F.col("source_size")).withColumn("end", F.least(F.col("begin") + F.col("words"), "wanted"))
     pieces = rows.withColumn("block", F.explode(F.sequence(block_at(F.col("begin")), block_at(F.col("end") - 1))))
