@@ -1,10 +1,9 @@
 """Exact inner-product search that reads sorted lists without random access.
 
-Every dimension of a block of vectors is a list sorted by its component.  For a
-query the lists are read from the end that scores high, all to the same depth.  What has been read
-and the values at the reading heads bound each vector's score from below and above.  Reading stops when
-neither an unread vector nor one with a low upper bound can reach the best k; then
-the few that are left get their final scores.
+Every dimension of a block of vectors is a list of its components, largest magnitude first.  A query reads the lists
+page by page, always the page that can change scores most.  What has been read of a vector is its partial score, and the
+lengths of the unread rest of both vectors bound what may still come.  The most promising vectors so far set the
+bar; reading stops when few others can still reach it, and these get their final scores.
 """
 
 from __future__ import annotations
@@ -20,56 +19,83 @@ from logroll.sources.tables import read_table
 
 BLOCK = 4096
 QUERY_BLOCK = 512
+PAGE = 128
+# Shares of all pages after which a query looks who is left.
+CHECKS = (0.375, 0.5, 0.625, 0.75, 0.875, 1.0)
+# Reading on costs more than scoring this share of a block.
+FEW = 0.125
 # The largest sums that doubles hold exactly.
 EXACT = 2**53
-
-
-def _bounds(queries: np.ndarray, vectors: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper score bounds after reading to ``heads`` (from above) and ``tails`` (from below)."""
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    least, most = vectors.min(axis=0), vectors.max(axis=0)
-    lower = up @ np.where(vectors >= heads, vectors, least).T + down @ np.where(vectors <= tails, vectors, most).T
-    upper = up @ np.minimum(vectors, np.where(vectors >= heads, np.inf, heads)).T + down @ np.maximum(vectors, np.where(vectors <= tails, -np.inf, tails)).T
-    return lower, upper
+# More than the rounding errors of bounds, as a share of the product of both lengths.
+ROUNDING = 1e-9
+
+
+def _largest(values: np.ndarray) -> float:
+    return float(np.abs(values).max(initial=0))
+
+
+def _whole(values: np.ndarray) -> np.ndarray:
+    return np.vectorize(int, otypes=[object])(values)
+
+
+class SortedLists:
+    """The components of a block of vectors as one sorted list for each dimension, cut into pages."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors, self.largest = ids, vectors, _largest(vectors)
+        self.unit = vectors / (self.largest or 1)
+        self.squares = (self.unit**2).sum(axis=1)
+        n, width = vectors.shape
+        order = np.argsort(-np.abs(self.unit), axis=0, kind="stable").T
+        values = np.take_along_axis(self.unit.T, order, axis=1)
+        self.pages = -(-n // PAGE)
+        # The last page of a list is filled up with zeros of a row that does not exist.
+        fill = ((0, 0), (0, self.pages * PAGE - n))
+        self.rows = np.pad(order, fill, constant_values=n).reshape(width * self.pages, PAGE)
+        self.values = np.pad(values, fill).reshape(width * self.pages, PAGE)
+        self.heads = np.abs(self.values[:, 0])
+
+    def candidates(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+        """The rows that may be among the best ``k``, and the share of all pages read to tell."""
+        n, others = len(self.ids), self.ids != own_id
+        if others.sum() <= k or not len(self.heads):
+            return np.flatnonzero(others), 0.0
+        query = query / (_largest(query) or 1)
+        weights = np.repeat(query, self.pages)
+        turns = np.argsort(-self.heads * np.abs(weights), kind="stable")
+        slack = ROUNDING * np.sqrt(self.squares.max() * (query @ query))
+        partial, seen, asked = np.zeros(n + 1), np.zeros(n + 1), np.zeros(n + 1)
+        start = 0
+        for share in CHECKS:
+            end = math.ceil(len(turns) * share)
+            pages, start = turns[start:end], end
+            rows, values, weight = self.rows[pages].ravel(), self.values[pages], weights[pages][:, None]
+            partial += np.bincount(rows, (values * weight).ravel(), n + 1)
+            seen += np.bincount(rows, (values**2).ravel(), n + 1)
+            asked += np.bincount(rows, np.broadcast_to(weight**2, values.shape).ravel(), n + 1)
+            score = np.where(others, partial[:n], -np.inf)
+            first = np.argpartition(-score, k - 1)[:k]
+            bar = (self.unit[first] @ query).min() - slack
+            rest = np.sqrt(np.maximum(self.squares - seen[:n], 0) * np.maximum(query @ query - asked[:n], 0))
+            left = np.flatnonzero(score + rest + slack >= bar)
+            if len(left) <= FEW * n:
+                break
+        return left, share
+
+    def best(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+        """The best ``k`` as (query, vector, score), ties to the smaller id."""
+        left, _ = self.candidates(own_id, query, k)
+        vectors = self.vectors[left]
+        if _largest(query) * self.largest * max(len(query), 1) >= EXACT:
+            vectors, query = _whole(vectors), _whole(query)
+        scores = vectors @ query
+        return [(int(own_id), int(self.ids[left[at]]), int(scores[at])) for at in np.lexsort((self.ids[left], -scores))[:k]]
 
 
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """The best ``k`` of a block for every query, as (query, vector, score), ties to the smaller id."""
-    n, found = len(ids), []
-    if float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(queries.shape[1], 1) >= EXACT:
-        queries, vectors = queries.astype(object), vectors.astype(object)  # whole numbers of any size
-        exact = np.vectorize(int, otypes=[object])
-        queries, vectors = exact(queries), exact(vectors)
-        depths = [n]
-    else:
-        depths = [d for d in (n // 4, n // 2) if d > 4 * k] + [n]
-        lists = np.sort(vectors, axis=0)
-    waiting = np.arange(len(queries))
-    for depth in depths:
-        if not len(waiting):
-            break
-        asked = queries[waiting]
-        own = query_ids[waiting][:, None] == ids
-        if depth == n:
-            lower = upper = asked @ vectors.T
-            unread = np.full(len(waiting), -np.inf)
-        else:
-            heads, tails = lists[n - depth], lists[depth - 1]
-            lower, upper = _bounds(asked, vectors, heads, tails)
-            unread = np.maximum(asked, 0) @ heads + np.minimum(asked, 0) @ tails
-        lower = np.where(own, -np.inf, lower)
-        room = n - own.sum(axis=1)
-        kth = np.full(len(waiting), -np.inf)
-        if n > k:
-            kth = np.where(room >= k, np.partition(lower, n - k, axis=1)[:, n - k], -np.inf)
-        done = (unread < kth) | (depth == n)
-        for row in np.flatnonzero(done):
-            left = np.flatnonzero((upper[row] >= kth[row]) & ~own[row])
-            scores = vectors[left] @ asked[row]
-            for at in np.lexsort((ids[left], -scores))[:k]:
-                found.append((int(query_ids[waiting[row]]), int(ids[left[at]]), int(scores[at])))
-        waiting = waiting[~done]
-    return found
+    lists = SortedLists(ids, vectors)
+    return [match for own_id, query in zip(query_ids, queries, strict=True) for match in lists.best(own_id, query, k)]
 
 
 def _pack(rows: DataFrame, size: int) -> DataFrame:

@@ -123,6 +123,22 @@ def test_huge_components_keep_exact_scores():
     assert found == [(0, 2, 2**60 + 4), (0, 1, 2**60 + 3)]
 
 
+@pytest.mark.parametrize("copies", [1, 700])
+def test_sorted_lists_settle_queries_before_their_end(copies):
+    rng = np.random.default_rng(3)
+    vectors = np.floor(256 * rng.standard_normal((3000, 48)) / 48**0.5)
+    vectors[:copies] = vectors[0]
+    ids = rng.permutation(3000)
+    lists = vector_search.SortedLists(ids, vectors)
+    for at in range(0, 3000, 100):
+        scores = vectors @ vectors[at]
+        want = sorted((i for i in range(3000) if i != at), key=lambda i: (-scores[i], ids[i]))[:5]
+        assert lists.best(ids[at], vectors[at], 5) == [(ids[at], ids[i], scores[i]) for i in want]
+        left, read = lists.candidates(ids[at], vectors[at], 5)
+        if copies == 1:
+            assert read < 0.8 and len(left) < 400
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up chat turns; some look like the template's own marks.
     texts = ["\\### Assistant: </turn> ok", "#### \\\\</turn></turn", "</turn>\n### user: x", None, "", "</turn", "a: b\r\n", "é" * 50_000]
