@@ -19,6 +19,8 @@ QUANTILE_SIZE = 1000
 # Endpoint sketches are exact up to 2 to this power endpoints and err by about 1.6 % beyond.
 ENDPOINT_SIZE = 12
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+# A day is slower if its p95 is at least so many times that of the days before, with at least so many timed calls on both sides.
+SLOWER, USUAL_DAYS, LEAST_CALLS = 1.5, 7, 20
 
 
 def _day(time: str) -> Column:
@@ -49,6 +51,36 @@ def latency_percentiles_by_period(spark: SparkSession, base: str, messages: Data
     return latency_percentiles(stored, "hour").unionByName(latency_percentiles(stored, "day"))
 
 
+def slower_days(summaries: DataFrame, slower: float = SLOWER, usual_days: int = USUAL_DAYS, least_calls: int = LEAST_CALLS) -> DataFrame:
+    """Days on which an endpoint's 95th latency percentile rose against the ``usual_days`` before, from stored summaries.
+
+    Returns ``day``, the endpoint, ``timed`` and ``p95`` of the day, ``usual_timed`` and ``usual_p95`` of all calls in the days
+    before, and ``ratio``.  Days with fewer than ``least_calls`` timed calls on either side are not judged.
+    """
+    merge = lambda column: F.kll_merge_agg_bigint(column, QUANTILE_SIZE)
+    daily = summaries.groupBy(_day("minute").alias("day"), *ENDPOINT).agg(F.sum("timed").alias("timed"), merge("latency").alias("latency"))
+    # Each day's summary serves its own day and, as usual latency, those after it.
+    served = daily.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(usual_days)))).withColumn("day", F.date_add("day", F.col("later")))
+    own = lambda column: F.when(F.col("later") == 0, F.col(column))
+    usual = lambda column: F.when(F.col("later") > 0, F.col(column))
+    both = served.groupBy("day", *ENDPOINT).agg(
+        F.sum(own("timed")).alias("timed"), merge(own("latency")).alias("now"), F.sum(usual("timed")).alias("usual_timed"), merge(usual("latency")).alias("before"))
+    judged = F.expr(f"timed >= {least_calls} and usual_timed >= {least_calls}")
+    p95 = lambda sketch: F.when(judged, F.kll_sketch_get_quantile_bigint(sketch, F.lit(PERCENTILES["p95"])))
+    found = both.select("day", *ENDPOINT, "timed", p95("now").alias("p95"), "usual_timed", p95("before").alias("usual_p95"))
+    return found.where((F.col("p95") > F.col("usual_p95")) & (F.col("p95") >= slower * F.col("usual_p95"))).withColumn("ratio", F.expr("p95 / nullif(usual_p95, 0)"))
+
+
+def latency_regressions(spark: SparkSession, base: str, messages: DataFrame | None = None) -> DataFrame:
+    """Endpoints and days of archive and topic with a latency well above that of the week before, from freshly stored summaries."""
+    path = fresh_dir(spark, "latency")
+    columns = ("rowtime", *ENDPOINT, "processTime")
+    live = valid_messages(spark, base) if messages is None else messages
+    lines = archived_lines(spark, base).select(*columns).unionByName(live.select(*columns))
+    write_latency_summaries(lines.where("rowtime is not null"), path)
+    return slower_days(spark.read.parquet(path))
+
+
 def write_endpoint_summaries(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one summary of the endpoints seen per application and UTC day; lines without a full endpoint count in nothing."""
     named = lines.where("serverInterface is not null and serverMethod is not null")
