@@ -103,7 +103,8 @@ def error_incidents(spark: SparkSession, base: str, gap_seconds: int = 60, messa
         F.col("serverAppId").alias("app"), F.col("slot").alias("in_slot"), F.min("first").over(chain).alias("first_error"), F.max("last").over(chain).alias("last_error"))
 
     same = lines["serverAppId"].eqNullSafe(spans["app"]) & (lines["slot"] == spans["in_slot"])
-    within = lines.join(spans, same).where("rowtime between first_error and last_error")
+    # The size of a stored copy is guessed from its source and may look small; merged, neither side is ever sent whole to one place.
+    within = lines.join(spans.hint("merge"), same).where("rowtime between first_error and last_error")
     # Per endpoint first, so that distinct endpoints are a plain count.
     per_endpoint = within.groupBy("serverAppId", "first_error", "last_error", "serverInterface", "serverMethod").agg(
         F.count_if("error").alias("errors"), F.count(F.lit(1)).alias("messages"))

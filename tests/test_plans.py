@@ -9,7 +9,7 @@ import re
 
 from logroll.operators import decode
 from logroll.operators.rollup import service_rollup
-from logroll.plans import counts, logs, scores
+from logroll.plans import counts, logs, scores, services
 
 
 def _plan(df) -> str:
@@ -41,6 +41,11 @@ def test_decode_parses_once_without_python(spark, sf001):
     assert not any("Python" in op or "ArrowEval" in op for op in _ops(plan))
 
 
+def test_incidents_never_broadcast_the_messages(spark, sf001):
+    ops = _ops(_plan(services.error_incidents(spark, sf001)))
+    assert "SortMergeJoin" in ops and not any("Broadcast" in op for op in ops)
+
+
 def test_rollup_has_two_shuffles_with_partial_aggregation(spark, sf001):
     raw = _many_splits(spark, sf001)
     plan = _plan(service_rollup(decode.decode_logs(raw)))
