@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logroll.operators.jsoncols import one_object, parsed_alone
+from logroll.operators.jsoncols import with_object
 from logroll.schemas import JSON_DATE_PATTERN, PROFILE_SCHEMA
 from logroll.session import fresh_dir, use_utc
 from logroll.sources.tables import read_table, spread
@@ -49,8 +49,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """Add the decoded profile columns and ``decode_error`` (NULL unless the body is rejected)."""
     has_object = (F.col("http_code") == 200) & F.col("body").isNotNull() & (F.col("body") != "")
     text = F.when(has_object, F.col("body"))
-    parsed = responses.select("*", F.explode(F.array(parsed_alone(text, _READ_SCHEMA))).alias(_P))
-    parsed = parsed.withColumn(_P, one_object(F.col(_P)))
+    parsed = with_object(responses, text, _READ_SCHEMA, _P)
     id_kind = _kind("id")
     id_value = (
         F.when(id_kind == "BIGINT", F.try_variant_get(F.col(_P).getField("id"), "$", "bigint"))
@@ -118,8 +117,7 @@ def api_decode_collections(spark: SparkSession, base: str) -> DataFrame:
     A key of another JSON type than its column gives NULL there and leaves the other one alone.
     """
     r = responses(spark, base).filter((F.col("http_code") == 200) & F.col("body").isNotNull() & (F.col("body") != ""))
-    parsed = r.select("resp_id", F.explode(F.array(parsed_alone("body", _COLLECTIONS_SCHEMA))).alias("c"))
-    parsed = parsed.select("resp_id", one_object(F.col("c")).alias("c")).filter("c is not null")
+    parsed = with_object(r.select("resp_id", "body"), "body", _COLLECTIONS_SCHEMA, "c").filter("c is not null")
     return parsed.select(
         "resp_id",
         F.try_variant_get("c.tags", "$", "array<string>").alias("tags"),

@@ -41,6 +41,12 @@ def test_decode_parses_once_without_python(spark, sf001):
     assert not any("Python" in op or "ArrowEval" in op for op in _ops(plan))
 
 
+def test_fields_and_filters_share_one_verdict_on_each_record(spark, sf001):
+    plan = _plan(decode.decode_logs(_many_splits(spark, sf001)))
+    # The two checksums around the text are compared once, not for every field that is read.
+    assert len(re.findall(r"\._checksum_of_text = ", plan.split("from_json(")[0] + plan.split("from_json(")[1])) == 2
+
+
 def test_incidents_never_broadcast_the_messages(spark, sf001):
     ops = _ops(_plan(services.error_incidents(spark, sf001)))
     assert "SortMergeJoin" in ops and not any("Broadcast" in op for op in ops)
