@@ -72,6 +72,21 @@ def test_languages_of_odd_texts(spark):
     assert languages.learn_languages(docs.limit(0)).decide(["the cat"])[0]["lang"] == "und"
 
 
+def test_clear_score_counts_every_labelled_document(spark):
+    class Told:
+        """Takes the score from the text itself."""
+
+        languages = ["en"]
+
+        def decide(self, texts):
+            return [{"lang": "en", "score": float(t), "ambiguous": False} for t in texts]
+
+    docs = spark.range(8000).selectExpr("id as doc_id", "cast((id + 0.5) / 10000 as string) as text", "'en' as lang")
+    # Eight of the 8000 documents may lie below.
+    assert languages.clear_score(docs, [Told(), Told()]) == 0.0008
+    assert languages.clear_score(docs.limit(0), [Told(), Told()]) == 0.0
+
+
 @pytest.mark.parametrize("classes", [2, 4, 7, 12])
 def test_codewords_lie_apart(classes):
     code = languages.codewords(classes)
