@@ -43,6 +43,25 @@ def test_a_time_with_a_line_feed_is_rejected(spark):
     assert [r.kafka_offset for r in decode.decode_logs(topic).collect()] == [0]
 
 
+def test_text_keys_take_strings_only(spark):
+    """Texts that look like another JSON value are kept, the values themselves are rejected."""
+    looks = ["5", "-1.5e3", "true", "false", "[1]", '{"a":1}', "null", ""]
+    kept = [json.dumps(GOOD | {"serverMethod": text}) for text in looks]
+    others = [json.dumps(GOOD | {"serverMethod": value}) for value in (5, -1.5e3, True, False, [1], {"a": 1})]
+    # Deliberately corrupted: a repeated key inside the value.
+    others.append(TEXT[:-1] + ', "logSide": {"a": 1, "a": 2}}')
+    topic = _topic(spark, [*kept, *others])
+    assert [r.serverMethod for r in decode.decode_logs(topic).orderBy("kafka_offset").collect()] == looks
+    assert decode.log_rejects(topic).count() == len(others)
+
+
+def test_log_records_are_read_as_typed_variants_only_where_in_doubt(spark):
+    plan = decode.classify_log_records(_topic(spark, [TEXT]))
+    assert plan.select(F.col(decode.REASON)).first()[0] is None
+    read = jsoncols.with_object(_topic(spark, [TEXT]), "value", decode._READ_SCHEMA, "m").schema["m"].dataType
+    assert not any(isinstance(f.dataType, T.VariantType) for f in read.fields)
+
+
 def test_metric_message_with_a_tail_fails(spark):
     with pytest.raises(PySparkException):
         jsoncols.decode_messages(spark.createDataFrame([('{"count":5} junk',)], "value string"), METRIC_SCHEMA).collect()
