@@ -114,3 +114,10 @@ def test_landing_reads_only_the_ranges_of_a_batch(spark):
     assert pruned.count() == 20
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "offset_range" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+
+
+def test_accepted_records_are_filtered_by_a_ready_verdict(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+    plan = decode.accepted(decode.classify_log_records(raw))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line.strip(" +-:") for line in plan.splitlines() if line.strip(" +-:").startswith("Filter")]
+    assert len(filters) == 1 and filters[0].startswith(f"Filter isnull({decode.REASON}#")
