@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ from logroll.sources.tables import read_table
 BLOCK_IDS = 1_000_000
 STRETCH = 512
 KNOWN_PIECES = 500_000
-MARKS = tuple(",.;:!?")
+CHARS_AT_ONCE = 4_000_000
+# Letters, after a space or none, and what follows them if that begins with an ASCII sign.
+LETTERS_FIRST = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-\u024f]++)((?:[\x00-\x7f].*)?)", re.DOTALL)
 BLOCKS = (
     "part int, start long, ids long, docs array<struct<doc_id: long, start: long, ids: long>>, "
     "levels array<struct<chunks: binary, more: binary, counts: binary>>"
@@ -100,38 +103,64 @@ class PackedIds:
 def encoder(tokenizer: str) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their ids, by the tokenizer with this JSON definition.
 
-    Byte-level tokenizers never join a space with what precedes it if a letter or other sign follows, so
-    their texts are cut before these spaces and each distinct piece of the texts is encoded once.  The first pieces
+    Byte-level tokenizers never join a space with what precedes it if a letter or other sign follows, nor letters with the other
+    signs after them.  So their texts are cut there, and each distinct piece of the texts is encoded once.  The first pieces
     met, ``KNOWN_PIECES`` at most, are remembered for later texts, also by the next tasks of the same Python worker.
     """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     # Spark runs one task for each core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     coder, rules = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
     before = rules.get("pre_tokenizer") or {}
-    special = [t for t in rules.get("added_tokens", []) if t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"])]
-    whole = rules.get("normalizer") or special or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or not before.get("use_regex", True)
+    special = [t for t in rules.get("added_tokens", []) if t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s|^\w", t["content"])]
+    if rules.get("normalizer") or special or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or not before.get("use_regex", True):
+        return lambda texts: [np.array(x.ids, np.uint32) for x in coder.encode_batch_fast(texts, add_special_tokens=False)]
+
+    # Letters alone need no more cutting, only the signs that the tokenizer has for their bytes.
+    letter_coder = Tokenizer.from_str(json.dumps(rules | {"pre_tokenizer": None, "added_tokens": []}))
+    signs = ByteLevel(add_prefix_space=False, use_regex=False)
+    sign_of = {ord(c): signs.pre_tokenize_str(c)[0][0] for c in map(chr, range(32, 0x250)) if c == " " or c.isalpha()}
     cut = re.compile(r"(?= \S)")
     known: dict[str, bytes] = {}
 
-    def bare(piece: str) -> str:
-        """The piece without a mark after its last letter, which always has an id of its own."""
-        return piece[:-1] if not whole and piece[-1:] in MARKS and piece[-2:-1].isalpha() else piece
+    def ids_of(pieces: list[str]) -> list[bytes]:
+        """The ids of each piece."""
+        new = {piece: LETTERS_FIRST.fullmatch(piece) for piece in set(pieces).difference(known)}
+        words = list({m[1] for m in new.values() if m}.difference(known))
+        others = list({m[2] if m else piece for piece, m in new.items()}.difference(known))
+        coded = letter_coder.encode_batch_fast([word.replace(" ", sign_of[32]) if word.isascii() else word.translate(sign_of) for word in words], add_special_tokens=False)
+        coded += coder.encode_batch_fast(others, add_special_tokens=False)
+        fresh = {piece: array("I", x.ids).tobytes() for piece, x in zip(words + others, coded, strict=True)}
+        for piece, m in new.items():
+            if m and m[2]:
+                fresh[piece] = b"".join(known.get(part) or fresh[part] for part in m.groups())
+        found = [known.get(piece) or fresh.get(piece, b"") for piece in pieces]
+        if len(known) < KNOWN_PIECES:
+            known.update(islice(fresh.items(), KNOWN_PIECES - len(known)))
+        return found
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        cuts = [[text] if whole else cut.split(text) for text in texts]
-        new = {piece: bare(piece) for piece in {piece for one in cuts for piece in one if piece not in known}}
-        words = list({*new.values(), *MARKS} - known.keys())
-        coded = coder.encode_batch_fast(words, add_special_tokens=False)
-        fresh = {word: array("I", x.ids).tobytes() for word, x in zip(words, coded, strict=True)}
-        for piece, word in new.items():
-            if word != piece:
-                fresh[piece] = (known.get(word) or fresh[word]) + (known.get(piece[-1]) or fresh[piece[-1]])
-        joined = [np.frombuffer(b"".join([known.get(p) or fresh.get(p, b"") for p in one]), np.uint32) for one in cuts]
-        if not whole and len(known) < KNOWN_PIECES:
-            known.update(islice(fresh.items(), KNOWN_PIECES - len(known)))
-        return joined
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, bounds = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().astype(np.int64)
+        firsts, rest = bounds[:-1], np.ones(len(at), bool)
+        rest[firsts] = False
+        # A piece is a space and the word after it, but the first word of a text has no space.
+        coded = ids_of([" " + word for word in distinct] + [distinct[i] for i in at[firsts]])
+        ids, sizes = np.frombuffer(b"".join(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        loose = np.array([not word or word[0].isspace() for word in distinct], bool)[at] & rest
+        at[firsts] = len(distinct) + np.arange(len(texts))
+        ends = np.concatenate(([0], np.cumsum(sizes[at])))
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], sizes[at])
+        found = np.split(ids[places], ends[bounds[1:-1]]) if texts else []
+        # Where white space or the end follows a space, that space belongs to the piece before it.
+        cuts = {int(i): cut.split(texts[i]) for i in np.unique(np.searchsorted(bounds, np.flatnonzero(loose), side="right") - 1)}
+        others = iter(ids_of([piece for pieces in cuts.values() for piece in pieces]))
+        for i, pieces in cuts.items():
+            found[i] = np.frombuffer(b"".join(islice(others, len(pieces))), np.uint32)
+        return found
 
     return encode
 
@@ -156,7 +185,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key:
 
         for batch in batches:
             names = iter(batch.column(0).to_pylist())
-            for texts in pieces(batch.column(1).to_pylist()):
+            for texts in pieces(batch.column(1).to_pylist(), CHARS_AT_ONCE):
                 for ids in coder([text or "" for text in texts]):
                     named.append({"doc_id": next(names), "start": size, "ids": len(ids) + 1})
                     coded += [ids, end]

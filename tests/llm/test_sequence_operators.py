@@ -129,6 +129,19 @@ def test_pieces_encode_like_whole_texts(name):
             assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_letters_are_cut_off_only_before_ascii_signs(tokenizer):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer)
+    with open(tokenizer, encoding="utf-8") as rules:
+        encode = token_files.encoder(rules.read())
+    texts = ["caféжук", "don't can't's", " naïve.\nNext", "a\u0301b", "x<|endoftext|>y z", "été  été ", "ŒUVRE×2 œuvre", "abc１２"]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    assert token_files.LETTERS_FIRST.fullmatch(" word.\nNext").groups() == (" word", ".\nNext")
+    assert token_files.LETTERS_FIRST.fullmatch("caféж") is None
+
+
 def test_token_files_read_back(spark, tmp_path, tokenizer):
     from tokenizers import Tokenizer
 
